@@ -49,7 +49,9 @@ def test_summaries_do_not_depend_on_partitioning(spark, small_dir):
     events = read_events(spark, small_dir)
     a = clean.category_profile_rows(events, dims)
     b = clean.category_profile_rows(events.repartition(7, "SQLDATE"), dims)
-    run = lambda rows: sorted(summary.rank_categories(summary.category_stats(rows)).collect())  # noqa
+    def run(rows):
+        return sorted(summary.rank_categories(summary.category_stats(rows)).collect())
+
     assert run(a) == run(b)
 
 
