@@ -1,7 +1,10 @@
 """Column expressions for reading numbers, dates and blanks out of text fields.
 
 All of them are built-in Spark expressions, so they run inside whole-stage
-codegen; none of them raises on bad input (ANSI mode stays on).
+codegen; none of them raises on bad input (ANSI mode stays on). White space is
+trimmed with ``trim`` and, only where needed, ``btrim`` over the full Unicode
+set; numbers are checked with short ASCII patterns on the trimmed text before
+any cast, which keeps the per-row cost low on wide scans.
 """
 
 from __future__ import annotations
@@ -9,17 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as a Java regex character-class body: the ASCII set of
-# ``\s``, the information separators 0x1C-0x1F, NEL, NBSP and the Unicode space
-# separators, as a Python ``str.strip`` would remove them.
-WS = r"\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# Every character Python's ``str.isspace`` accepts (none lies above U+3000):
+# the ASCII controls, the information separators, NEL, NBSP and the Unicode
+# space separators.
+WS_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
-_BLANK = rf"^[{WS}]*\z"
-_INTEGER = rf"^[{WS}]*[+-]?[0-9]+[{WS}]*\z"
-_DECIMAL = rf"^[{WS}]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[{WS}]*\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-# Exact decimal type for measures kept to two places.
+# Exact decimal type for measures kept to two places; values of 10**16 or more
+# do not fit and count as unparsable.
 CENTS_DECIMAL = "decimal(18,2)"
 
 
@@ -28,13 +31,25 @@ def col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space (Unicode included)."""
-    return F.regexp_replace(col(c), rf"^[{WS}]+|[{WS}]+\z", "")
+    """Remove leading and trailing white space (Unicode included).
+
+    Spaces go first with the cheap ``trim``; the full character set is only
+    scanned when an edge character of what remains is still white space,
+    which is rare in practice and costs a set lookup to detect."""
+    t = F.trim(col(c))
+    chars = [F.lit(ch) for ch in WS_CHARS]
+    edge = F.substring(t, 1, 1).isin(*chars) | F.substring(t, -1, 1).isin(*chars)
+    return F.when(edge, F.btrim(t, F.lit(WS_CHARS))).otherwise(t)
 
 
 def is_blank(c: Column | str) -> Column:
-    """NULL, empty or white space only. Never NULL itself."""
-    return F.coalesce(col(c), F.lit("")).rlike(_BLANK)
+    """NULL, empty or white space only. Never NULL itself.
+
+    Text that is blank starts with white space once spaces are trimmed, so
+    the full character set is only scanned for such text."""
+    t = F.trim(F.coalesce(col(c), F.lit("")))
+    first_ws = F.substring(t, 1, 1).isin(*[F.lit(ch) for ch in WS_CHARS])
+    return (t == "") | (first_ws & (F.btrim(t, F.lit(WS_CHARS)) == ""))
 
 
 def is_empty(c: Column | str) -> Column:
@@ -44,33 +59,39 @@ def is_empty(c: Column | str) -> Column:
 
 def is_integer_text(c: Column | str) -> Column:
     """An optional sign and digits, white space allowed around them."""
-    return F.coalesce(col(c).rlike(_INTEGER), F.lit(False))
+    return F.coalesce(strip_ws(c).rlike(_INTEGER), F.lit(False))
 
 
 def is_decimal_text(c: Column | str) -> Column:
     """A decimal number, exponent allowed, white space allowed around it."""
-    return F.coalesce(col(c).rlike(_DECIMAL), F.lit(False))
+    return F.coalesce(strip_ws(c).rlike(_DECIMAL), F.lit(False))
+
 
+def parse_int(c: Column | str, type_name: str = "int", stripped: bool = False) -> Column:
+    """The value of integer text, NULL for anything else or outside ``type_name``.
 
-def parse_int(c: Column | str, type_name: str = "int") -> Column:
-    """The value of integer text, NULL for anything else or outside ``type_name``."""
-    return F.when(is_integer_text(c), strip_ws(c).try_cast(type_name))
+    The cast only sees text the pattern accepted: a failing cast is far more
+    expensive than the pattern test."""
+    s = col(c) if stripped else strip_ws(c)
+    return F.when(F.coalesce(s.rlike(_INTEGER), F.lit(False)), s.try_cast(type_name))
 
 
 def parse_finite_double(c: Column | str) -> Column:
     """The value of decimal text as a double, NULL unless finite."""
-    d = strip_ws(c).try_cast("double")
-    return F.when(is_decimal_text(c) & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    s = strip_ws(c)
+    d = s.try_cast("double")
+    return F.when(F.coalesce(s.rlike(_DECIMAL), F.lit(False)) & ~F.isnan(d)
+                  & (F.abs(d) < F.lit(float("inf"))), d)
 
 
-def parse_cents(c: Column | str) -> Column:
+def parse_cents(c: Column | str, stripped: bool = False) -> Column:
     """Decimal text rounded to two places, halves away from zero, as a long
     count of hundredths. Exact: the text goes straight to a decimal, never
-    through a binary float. NULL unless the text is a finite decimal number
-    below 10**16 in magnitude."""
-    dec = strip_ws(c).try_cast(CENTS_DECIMAL)
-    ok = is_decimal_text(c) & parse_finite_double(c).isNotNull()
-    return F.when(ok, (dec * 100).try_cast("long"))
+    through a binary float, and a value that fits the decimal is finite.
+    NULL unless the text is a decimal number below 10**16 in magnitude."""
+    s = col(c) if stripped else strip_ws(c)
+    dec = s.try_cast(CENTS_DECIMAL)
+    return F.when(F.coalesce(s.rlike(_DECIMAL), F.lit(False)), (dec * 100).try_cast("long"))
 
 
 def truncate_int(c: Column | str) -> Column:

@@ -26,6 +26,7 @@ from eventpulse.functions.text import (
     is_empty,
     parse_cents,
     parse_int,
+    strip_ws,
 )
 from eventpulse.sources.schema import period_column
 from eventpulse.sources.tables import Dimensions
@@ -64,37 +65,52 @@ def chosen_actor() -> Column:
         .otherwise(F.col("Actor1Type1Code"))
 
 
-def first_failed_rule() -> Column:
-    """Name of the first row-level rule the row fails, NULL if it passes all.
+_MEASURES = ("period", "NumArticles", "GoldsteinScale", "AvgTone")
+
+
+def prepare(projected: DataFrame) -> DataFrame:
+    """Trim the period and measures once, then parse them once: ``_date``
+    (int), ``_articles`` (long), ``_score``/``_tone`` (long hundredths). Raw
+    codes and the raw period stay alongside for the rules and the audits."""
+    trimmed = projected.select(
+        "*", *[strip_ws(F.coalesce(F.col(c), F.lit(""))).alias(f"_s_{c}") for c in _MEASURES])
+    return trimmed.select(
+        "*",
+        parse_int("_s_period", stripped=True).alias("_date"),
+        parse_int("_s_NumArticles", "long", stripped=True).alias("_articles"),
+        parse_cents("_s_GoldsteinScale", stripped=True).alias("_score"),
+        parse_cents("_s_AvgTone", stripped=True).alias("_tone"))
+
 
-    Dictionary membership is tested separately, by joins."""
-    numbers_ok = (parse_int("period").isNotNull()
-                  & parse_int("NumArticles", "long").isNotNull()
-                  & parse_cents("GoldsteinScale").isNotNull()
-                  & parse_cents("AvgTone").isNotNull())
+def first_failed_rule() -> Column:
+    """Name of the first row-level rule a prepared row fails, NULL if it
+    passes all. Dictionary membership is tested separately, by joins."""
+    def empty(c):
+        return F.col(f"_s_{c}") == ""
     return (F.when(is_blank("ActionGeo_CountryCode"), "missing_country")
-            .when(is_blank("period"), "missing_date")
+            .when(empty("period"), "missing_date")
             .when(is_blank("Actor1Type1Code") & is_blank("Actor2Type1Code"), "missing_actor")
             .when(is_blank("EventRootCode"), "missing_root")
-            .when(is_blank("NumArticles") | is_blank("GoldsteinScale") | is_blank("AvgTone"),
+            .when(empty("NumArticles") | empty("GoldsteinScale") | empty("AvgTone"),
                   "missing_measure")
-            .when(~numbers_ok, "bad_number"))
+            .when(F.col("_date").isNull() | F.col("_articles").isNull()
+                  | F.col("_score").isNull() | F.col("_tone").isNull(), "bad_number"))
 
 
 def typed_rows(projected: DataFrame) -> DataFrame:
     """Rows passing the row-level rules, typed: ``date`` int, ``articles`` long,
     ``score_cents``/``tone_cents`` as long hundredths (rounded half away from
     zero), plus the codes to decode."""
-    return (projected.filter(first_failed_rule().isNull())
+    return (prepare(projected).filter(first_failed_rule().isNull())
             .select("grain",
                     F.col("GLOBALEVENTID").alias("event_id"),
                     F.col("ActionGeo_CountryCode").alias("country_code"),
                     chosen_actor().alias("actor_code"),
                     F.concat(F.lit("C"), F.col("EventRootCode")).alias("root_code"),
-                    parse_int("period").alias("date"),
-                    parse_int("NumArticles", "long").alias("articles"),
-                    parse_cents("GoldsteinScale").alias("score_cents"),
-                    parse_cents("AvgTone").alias("tone_cents")))
+                    F.col("_date").alias("date"),
+                    F.col("_articles").alias("articles"),
+                    F.col("_score").alias("score_cents"),
+                    F.col("_tone").alias("tone_cents")))
 
 
 def decode(typed: DataFrame, dims: Dimensions) -> DataFrame:
@@ -132,7 +148,7 @@ def rejection_reasons(events: DataFrame, dims: Dimensions, grain: str = "daily")
 
     Membership is a left join per dictionary, so no row is lost or repeated
     (dictionary codes are unique)."""
-    projected = with_periods(events, [grain]).withColumn("reason", first_failed_rule())
+    projected = prepare(with_periods(events, [grain])).withColumn("reason", first_failed_rule())
     c = dims.countries.select(F.col("code").alias("_c"), F.lit(True).alias("_c_ok"))
     a = dims.actor_types.select(F.col("code").alias("_a"), F.lit(True).alias("_a_ok"))
     r = dims.root_actions.select(F.col("code").alias("_r"), F.lit(True).alias("_r_ok"))
@@ -148,6 +164,13 @@ def rejection_reasons(events: DataFrame, dims: Dimensions, grain: str = "daily")
                          reason.alias("reason"))
 
 
+def rejected_rows(reasons: DataFrame) -> DataFrame:
+    """The rejected rows of :func:`rejection_reasons`, with the raw fields the
+    rules read and the reason."""
+    return reasons.filter(F.col("reason") != "kept").select(
+        "GLOBALEVENTID", "period", *[c for c in _USED if c != "GLOBALEVENTID"], "reason")
+
+
 __all__ = ["CENTS_DECIMAL", "REJECT_REASONS", "category_profile", "category_profile_rows",
-           "chosen_actor", "decode", "first_failed_rule", "rejection_reasons", "typed_rows",
-           "with_periods"]
+           "chosen_actor", "decode", "first_failed_rule", "prepare", "rejected_rows",
+           "rejection_reasons", "typed_rows", "with_periods"]

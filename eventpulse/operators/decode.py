@@ -3,8 +3,8 @@
 Code tables may list a code more than once with different labels; they are
 first reduced to one label per (kind, code) — the smallest label in code-point
 order — so that every decode is a many-to-one join and never multiplies event
-rows. The reduced tables are small (bounded by the code lists) and broadcast
-after a size check.
+rows. The reduced tables are small (bounded by the code lists), so Catalyst's
+size check broadcasts them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.sources.tables import sized_broadcast
 
 # Actor attribute columns: output name suffix, event column suffix, code kind.
 ACTOR_ATTRIBUTES = (
@@ -40,7 +39,7 @@ def decode_attributes(events: DataFrame, codes: DataFrame, actors=(1, 2),
     attribute (``a1_country``, ...). One left join per attribute against that
     kind's deduplicated codes; NULL, blank or unlisted codes give NULL. The row
     count never changes."""
-    table = sized_broadcast(dedup_code_table(codes).select("kind", "code", "label"))
+    table = dedup_code_table(codes).select("kind", "code", "label")
     out = events
     names = []
     for n in actors:
@@ -57,8 +56,8 @@ def decode_event_codes(events: DataFrame, cameo_codes: DataFrame, cameo_scores:
                        ) -> DataFrame:
     """Descriptions of each event's event, base and root codes and the event
     code's nominal stability score; exact string matches, NULL when unlisted."""
-    desc = sized_broadcast(cameo_codes.select("cameo_code", "description"))
-    score = sized_broadcast(cameo_scores.select("cameo_code", "goldstein"))
+    desc = cameo_codes.select("cameo_code", "description")
+    score = cameo_scores.select("cameo_code", "goldstein")
     out = events
     for col, name in (("EventCode", "event_desc"), ("EventBaseCode", "base_desc"),
                       ("EventRootCode", "root_desc")):

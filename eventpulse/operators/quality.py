@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.text import WS, is_blank, parse_finite_double, strip_ws
+from eventpulse.functions.text import is_blank, parse_finite_double, strip_ws
 from eventpulse.sources.schema import EVENT_COLUMNS
 
 DEFAULT_BLANK_COLUMNS = ("ActionGeo_CountryCode", "SQLDATE", "Actor1Type1Code", "EventRootCode",
@@ -124,7 +124,7 @@ def column_profile(events: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in EVENT_COLUMNS
     ])).alias("p")).select("p.*")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    blank = F.col("value").isNotNull() & F.col("value").rlike(rf"^[{WS}]*\z")
+    blank = F.col("value").isNotNull() & (strip_ws("value") == "")
     return per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),

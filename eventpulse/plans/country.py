@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.text import cents_to_double, parse_int
+from eventpulse.functions.text import cents_to_double
 from eventpulse.operators import clean, summary
 from eventpulse.session import new_work_dir
 from eventpulse.sources.schema import GRAINS
@@ -126,8 +126,7 @@ def country_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("period").alias("day")).agg(
         F.count(F.lit(1)).alias("received"),
         F.count(F.when(kept, 1)).alias("kept"),
-        F.coalesce(F.sum(F.when(kept, parse_int("NumArticles", "long"))), F.lit(0))
-        .alias("articles"))
+        F.coalesce(F.sum(F.when(kept, F.col("_articles"))), F.lit(0)).alias("articles"))
 
 
 def validate_events_with_reasons(spark: SparkSession, data_dir: str, grain: str = "daily",
@@ -140,8 +139,7 @@ def validate_events_with_reasons(spark: SparkSession, data_dir: str, grain: str
     events = read_events(spark, data_dir)
     reasons = clean.rejection_reasons(events, Dimensions.load(spark, data_dir), grain)
     target = quarantine_dir or new_work_dir(spark, "rejected_events")
-    (reasons.filter(F.col("reason") != "kept").drop("grain")
-     .write.mode("overwrite").partitionBy("reason").parquet(target))
+    clean.rejected_rows(reasons).write.mode("overwrite").partitionBy("reason").parquet(target)
     return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 

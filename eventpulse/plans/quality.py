@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.text import parse_finite_double, parse_int
 from eventpulse.operators import decode, quality
-from eventpulse.sources.tables import read_dimension, read_events, read_table, sized_broadcast
+from eventpulse.sources.tables import read_dimension, read_events, read_table
 
 
 def audit_blank_fields(spark: SparkSession, data_dir: str,
@@ -42,7 +42,7 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goldstein_code_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event code: reported stability scores that differ from the nominal one."""
-    scores = sized_broadcast(read_table(spark, data_dir, "cameo_scores"))
+    scores = read_table(spark, data_dir, "cameo_scores")
     return quality.goldstein_mismatch(read_events(spark, data_dir), scores)
 
 
@@ -115,15 +115,15 @@ def event_code_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The nominal score is joined per row (broadcast); the root description is
     joined after the aggregate, onto one row per (year, root code)."""
-    scores = sized_broadcast(read_table(spark, data_dir, "cameo_scores").select(
-        F.col("cameo_code").alias("EventCode"), F.col("goldstein").alias("_nominal")))
+    scores = read_table(spark, data_dir, "cameo_scores").select(
+        F.col("cameo_code").alias("EventCode"), F.col("goldstein").alias("_nominal"))
     rows = read_events(spark, data_dir).join(scores, "EventCode", "left")
     agg = rows.groupBy(F.col("Year").alias("year"), F.col("EventRootCode").alias("root_code")).agg(
         F.count(F.lit(1)).alias("events"),
         F.coalesce(F.sum(parse_int("NumArticles", "long")), F.lit(0)).alias("articles"),
         F.avg(parse_finite_double("GoldsteinScale")).alias("avg_reported"),
         F.avg(F.col("_nominal").cast("double")).alias("avg_nominal"))
-    desc = sized_broadcast(read_table(spark, data_dir, "cameo_codes").select(
-        F.col("cameo_code").alias("root_code"), F.col("description").alias("root_desc")))
+    desc = read_table(spark, data_dir, "cameo_codes").select(
+        F.col("cameo_code").alias("root_code"), F.col("description").alias("root_desc"))
     return agg.join(desc, "root_code", "left").select(
         "year", "root_code", "root_desc", "events", "articles", "avg_reported", "avg_nominal")

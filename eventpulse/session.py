@@ -33,6 +33,11 @@ def build_session(app_name: str = "eventpulse", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Fall back from whole-stage codegen for a stage whose generated
+        # method the JIT would refuse to compile (over 8000 bytes of
+        # bytecode); the per-operator code Spark then generates is split into
+        # small methods that do get compiled.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

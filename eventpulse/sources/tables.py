@@ -7,15 +7,9 @@ declare the scan; Catalyst prunes columns and pushes filters into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventpulse.sources.schema import EVENT_SCHEMA, SERVED_SCHEMA
 
-# Dictionaries are broadcast to every task only below this many rows; a larger
-# table is joined by a shuffle instead, so a dictionary that grows by mistake
-# never overloads executor memory.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -25,14 +19,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large table already splits into many more partitions than there are
+    cores, and is returned unchanged. A small table stored as one Parquet row
+    group would otherwise run all its per-row parsing in a single task; it is
+    spread round-robin instead. Catalyst still prunes columns and pushes
+    filters through the repartition into the scan."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_events(spark: SparkSession, data_dir: str, name: str = "news_events") -> DataFrame:
     """The event table under the fixed 58-column string schema (never inferred)."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(EVENT_SCHEMA).parquet(table_path(data_dir, name)))
 
 
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema("file_name string, line_no int, line binary").parquet(
-        table_path(data_dir, "event_lines"))
+    return spread(spark.read.schema("file_name string, line_no int, line binary").parquet(
+        table_path(data_dir, "event_lines")))
 
 
 def read_served(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,24 +48,21 @@ def read_served(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "lookup_requests"))
+    return spark.read.schema(
+        "request_id bigint, received_at timestamp, country string, period string, date string"
+    ).parquet(table_path(data_dir, "lookup_requests"))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join for ``df`` only if it has at most ``max_rows`` rows.
-
-    The count reads Parquet footers for a plain scan, so the check is cheap;
-    above the bound the join falls back to a shuffle join.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
+def read_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A ``(code, label)`` dictionary.
 
-def read_dimension(spark: SparkSession, data_dir: str, name: str,
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """A ``(code, label)`` dictionary, broadcast when its size allows."""
-    return sized_broadcast(read_table(spark, data_dir, name).select("code", "label"), max_rows)
+    Joins against dictionaries are left to Catalyst's size check: a side whose
+    estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` is
+    broadcast, anything larger falls back to a shuffle join, and adaptive
+    execution revisits the choice with the sizes actually read. No hint
+    forces a broadcast, so a dictionary that grows by mistake cannot exhaust
+    executor memory."""
+    return spark.read.schema("code string, label string").parquet(table_path(data_dir, name))
 
 
 class Dimensions:
@@ -65,7 +70,9 @@ class Dimensions:
 
     ``countries`` maps two-letter place codes to country names, ``actor_types``
     three-letter actor types to labels and ``root_actions`` ``C01``..``C20`` to
-    action verbs. Any ``(code, label)`` DataFrames can be passed in.
+    action verbs. Any ``(code, label)`` DataFrames can be passed in; codes
+    must be unique within a dictionary, so the decoding joins never multiply
+    event rows.
     """
 
     def __init__(self, countries: DataFrame, actor_types: DataFrame, root_actions: DataFrame):
