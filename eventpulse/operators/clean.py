@@ -130,8 +130,54 @@ def decode(typed: DataFrame, dims: Dimensions) -> DataFrame:
 def category_profile_rows(events: DataFrame, dims: Dimensions,
                           grains: Sequence[str] = ("daily",)) -> DataFrame:
     """Kept, decoded events with internal exact columns:
-    ``grain, event_id, country, date, category, articles, score_cents, tone_cents``."""
-    return decode(typed_rows(with_periods(events, grains)), dims)
+    ``grain, event_id, country, date, category, articles, score_cents, tone_cents``.
+
+    The rules that do not depend on the grain, the measure parsing and the
+    three dictionary joins run once per event row; only then is each row fanned
+    out to its grains, whose period columns are validated one by one. The kept
+    rows are those passing every rule, as in :func:`typed_rows`."""
+    grains = list(grains)
+    periods = sorted({period_column(g) for g in grains})
+    base = events.select(*_USED, *periods)
+    trimmed = base.select("*", *[strip_ws(F.coalesce(F.col(c), F.lit(""))).alias(f"_s_{c}")
+                                 for c in _MEASURES if c != "period"])
+    parsed = trimmed.select(
+        "*",
+        parse_int("_s_NumArticles", "long", stripped=True).alias("_articles"),
+        parse_cents("_s_GoldsteinScale", stripped=True).alias("_score"),
+        parse_cents("_s_AvgTone", stripped=True).alias("_tone"))
+    valid = (~is_blank("ActionGeo_CountryCode")
+             & ~(is_blank("Actor1Type1Code") & is_blank("Actor2Type1Code"))
+             & ~is_blank("EventRootCode")
+             & F.col("_articles").isNotNull() & F.col("_score").isNotNull()
+             & F.col("_tone").isNotNull())
+    typed = parsed.filter(valid).select(
+        F.col("GLOBALEVENTID").alias("event_id"),
+        F.col("ActionGeo_CountryCode").alias("country_code"),
+        chosen_actor().alias("actor_code"),
+        F.concat(F.lit("C"), F.col("EventRootCode")).alias("root_code"),
+        F.col("_articles").alias("articles"), F.col("_score").alias("score_cents"),
+        F.col("_tone").alias("tone_cents"), *periods)
+    c = dims.countries.select(F.col("code").alias("country_code"), F.col("label").alias("country"))
+    a = dims.actor_types.select(F.col("code").alias("actor_code"), F.col("label").alias("actor"))
+    r = dims.root_actions.select(F.col("code").alias("root_code"), F.col("label").alias("action"))
+    decoded = (typed.join(c, "country_code").join(a, "actor_code").join(r, "root_code")
+               .select("event_id", "country",
+                       F.concat("actor", F.lit(":"), "action").alias("category"),
+                       "articles", "score_cents", "tone_cents", *periods))
+    if len(grains) == 1:
+        fanned = decoded.select(F.lit(grains[0]).alias("grain"),
+                                F.col(period_column(grains[0])).alias("_period"), "*")
+    else:
+        choices = F.array(*[F.struct(F.lit(g).alias("grain"),
+                                     F.col(period_column(g)).alias("_period"))
+                            for g in grains])
+        fanned = decoded.select(F.explode(choices).alias("_g"), "*").select(
+            "_g.grain", "_g._period", *decoded.columns)
+    return (fanned.withColumn("date", parse_int("_period"))
+            .filter(F.col("date").isNotNull())
+            .select("grain", "event_id", "country", "date", "category", "articles",
+                    "score_cents", "tone_cents"))
 
 
 def category_profile(events: DataFrame, dims: Dimensions, grain: str = "daily") -> DataFrame:
