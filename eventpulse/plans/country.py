@@ -20,7 +20,8 @@ from eventpulse.sources.schema import GRAINS
 from eventpulse.sources.tables import Dimensions, read_events
 
 
-def _rows(spark: SparkSession, data_dir: str, grains=("daily",)) -> DataFrame:
+def profile_rows(spark: SparkSession, data_dir: str, grains=("daily",)) -> DataFrame:
+    """Kept, decoded events of the given grains, with exact internal measures."""
     return clean.category_profile_rows(read_events(spark, data_dir),
                                        Dimensions.load(spark, data_dir), grains)
 
@@ -35,7 +36,7 @@ def clean_events_category_profile(spark: SparkSession, data_dir: str,
 def category_stats_all(spark: SparkSession, data_dir: str, grain: str = "daily") -> DataFrame:
     """Article sum, twice-rounded mean score and tone and event count for every
     country, period and category, with no cut."""
-    stats = summary.category_stats(_rows(spark, data_dir, [grain]))
+    stats = summary.category_stats(profile_rows(spark, data_dir, [grain]))
     return stats.select("country", "date", "category", "mentions", "avg_score", "avg_tone",
                         "events")
 
@@ -43,7 +44,7 @@ def category_stats_all(spark: SparkSession, data_dir: str, grain: str = "daily")
 def ranked_categories_all(spark: SparkSession, data_dir: str, grain: str = "daily") -> DataFrame:
     """Every category of each country and period ranked by articles, with the
     period total: the full list the top ten is cut from."""
-    ranked = summary.rank_categories(summary.category_stats(_rows(spark, data_dir, [grain])),
+    ranked = summary.rank_categories(summary.category_stats(profile_rows(spark, data_dir, [grain])),
                                      k=None)
     return summary.summary_columns(ranked)
 
@@ -51,7 +52,7 @@ def ranked_categories_all(spark: SparkSession, data_dir: str, grain: str = "dail
 def country_summary(spark: SparkSession, data_dir: str, grain: str = "daily",
                     k: int = summary.DEFAULT_TOP) -> DataFrame:
     """The top ``k`` categories per country and period of one grain."""
-    ranked = summary.rank_categories(summary.category_stats(_rows(spark, data_dir, [grain])), k)
+    ranked = summary.rank_categories(summary.category_stats(profile_rows(spark, data_dir, [grain])), k)
     return summary.summary_columns(ranked)
 
 
@@ -77,7 +78,7 @@ def country_summary_all_grains(spark: SparkSession, data_dir: str,
     Each event row is fanned out to its three grains within the scan's stage,
     each validated on its own period column; one category shuffle and one
     ranking shuffle then serve all three grains."""
-    rows = _rows(spark, data_dir, GRAINS)
+    rows = profile_rows(spark, data_dir, GRAINS)
     ranked = summary.rank_categories(summary.category_stats(rows), k)
     return summary.summary_columns(ranked, with_grain=True)
 
@@ -85,7 +86,7 @@ def country_summary_all_grains(spark: SparkSession, data_dir: str,
 def packed_summaries(spark: SparkSession, data_dir: str, grains=GRAINS,
                      k: int = summary.DEFAULT_TOP) -> DataFrame:
     """Serving rows ``(grain, country, date, events)`` for the given grains."""
-    rows = _rows(spark, data_dir, grains)
+    rows = profile_rows(spark, data_dir, grains)
     return summary.pack(summary.rank_categories(summary.category_stats(rows), k))
 
 
@@ -104,7 +105,7 @@ def classify_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_share_by_country(spark: SparkSession, data_dir: str,
                               grain: str = "monthly") -> DataFrame:
     """Each category's share of its country's articles in the period."""
-    sums = (_rows(spark, data_dir, [grain]).groupBy("country", "date", "category")
+    sums = (profile_rows(spark, data_dir, [grain]).groupBy("country", "date", "category")
             .agg(F.sum("articles").alias("mentions")))
     total = F.sum("mentions").over(Window.partitionBy("country", "date"))
     return (sums.withColumn("total_mentions", total)
@@ -172,7 +173,7 @@ def nearest_rank_percentile(spark: SparkSession, data_dir: str,
                             percentiles=(0, 7, 25, 50, 75, 90, 100)) -> DataFrame:
     """Nearest-rank percentiles of the rounded tone per country over the
     events the daily rules keep."""
-    rows = _rows(spark, data_dir, ["daily"]).select("country", "tone_cents")
+    rows = profile_rows(spark, data_dir, ["daily"]).select("country", "tone_cents")
     out = nearest_rank_percentiles(rows, "country", "tone_cents", percentiles)
     return out.select("country", "p", "n", cents_to_double("tone_cents").alias("tone"))
 
@@ -181,7 +182,7 @@ def period_total_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each country's monthly article total with the sum of its daily
     totals over the month; the two grains validate different date columns,
     so they may legitimately differ."""
-    rows = _rows(spark, data_dir, ["daily", "monthly"])
+    rows = profile_rows(spark, data_dir, ["daily", "monthly"])
     totals = rows.groupBy("grain", "country", "date").agg(F.sum("articles").alias("total"))
     month = F.when(F.col("grain") == "daily", (F.col("date") - F.col("date") % 100) / 100) \
         .otherwise(F.col("date")).cast("int")

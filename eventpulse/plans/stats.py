@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.text import cents_to_double, is_blank
 from eventpulse.operators import summary
-from eventpulse.plans.country import _rows
+from eventpulse.plans.country import profile_rows
 from eventpulse.sources.tables import read_dimension, read_events, read_requests
 
 DEFAULT_PERCENTILES = (0, 7, 25, 50, 75, 90, 100)
@@ -36,7 +36,7 @@ def approx_tone_percentiles(spark: SparkSession, data_dir: str,
     ``percentile_approx`` keeps a mergeable quantile summary per group and
     returns actual input values, with rank error about ``n / accuracy``;
     the 0th and 100th percentiles are the exact minimum and maximum."""
-    rows = _rows(spark, data_dir, ["daily"]).select(
+    rows = profile_rows(spark, data_dir, ["daily"]).select(
         "country", cents_to_double("tone_cents").alias("tone"))
     inner = [p for p in percentiles if 0 < p < 100]
     aggs = [F.count(F.lit(1)).alias("n"), F.min("tone").alias("_min"), F.max("tone").alias("_max")]
@@ -64,7 +64,7 @@ def approx_top_categories_yearly(spark: SparkSession, data_dir: str,
     a bound fixed by the dictionaries, so exact per-category sums with
     map-side combining cost less than any frequency sketch and their error is
     zero, inside any stated bound. Means are not computed."""
-    rows = _rows(spark, data_dir, ["yearly"])
+    rows = profile_rows(spark, data_dir, ["yearly"])
     sums = rows.groupBy("grain", "country", "date", "category").agg(
         F.sum("articles").alias("mentions"))
     ranked = summary.rank_categories(sums, k)

@@ -118,3 +118,34 @@ def test_approximate_distinct_actors_within_five_percent(spark, small_dir):
              .agg(F.countDistinct(F.when(F.trim("Actor1Name") != "", F.col("Actor1Name"))).alias("d")))
     for r in exact.collect():
         assert abs(approx[(r.country, r.month)] - r.d) <= max(1, 0.05 * r.d)
+
+
+def test_collected_categories_match_the_statistics(spark, small_dir):
+    from eventpulse.plans import steps
+    collected = {(r.country, r.date): [tuple(c) for c in r.categories]
+                 for r in steps.collect_categories(spark, small_dir).collect()}
+    stats_rows = country.category_stats_all(spark, small_dir).collect()
+    expected = {}
+    for r in stats_rows:
+        expected.setdefault((r.country, r.date), []).append(
+            (r.category, r.mentions, r.avg_score, r.avg_tone))
+    assert collected == {k: sorted(v) for k, v in expected.items()}
+    totals = {(r.country, r.date): r.total_mentions
+              for r in steps.period_totals(spark, small_dir).collect()}
+    assert totals == {k: sum(m for _, m, _, _ in v) for k, v in expected.items()}
+
+
+def test_metric_maps_and_preview_follow_the_packed_summary(spark, small_dir):
+    from eventpulse.plans import steps
+    packed = {(r.country, r.date): dict(r.events)
+              for r in country.country_summary_packed_daily(spark, small_dir).collect()}
+    nested = {(r.country, r.date): dict(r.events)
+              for r in steps.nested_metrics_map(spark, small_dir).collect()}
+    assert nested == {k: {c: m for c, m in v.items() if c != "event_count"}
+                      for k, v in packed.items()}
+    top = {(r.country, r.date): dict(r.metrics)
+           for r in steps.top_metrics_map(spark, small_dir).collect()}
+    assert top == {k: {c: {"avg_score": m["avg_score"], "avg_tone": m["avg_tone"]}
+                       for c, m in v.items()} for k, v in nested.items()}
+    first = steps.preview_summary(spark, small_dir).collect()
+    assert len(first) == 1 and (first[0].country, first[0].date) == min(packed)
