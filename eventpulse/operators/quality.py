@@ -76,12 +76,14 @@ def invalid_dates(events: DataFrame, formats=DEFAULT_DATE_FORMATS) -> DataFrame:
 def duplicate_events(events: DataFrame) -> DataFrame:
     """Event ids held by several rows: ``copies`` and distinct ``versions``.
 
-    The rows are hash-partitioned once on the id; that partitioning already
-    clusters both the all-column grouping and the per-id grouping, so one
-    shuffle serves both. Grouping compares NULL equal to NULL and unequal to
-    ''."""
+    Two aggregates, both combined map-side: rows are first counted per
+    distinct version (all 58 columns; exact repeats collapse before the
+    shuffle, and one id's versions spread over tasks by their full hash), then
+    the (id, count) pairs are counted per id. An id holding a large share of
+    the rows never lands whole in one task. Grouping compares NULL equal to
+    NULL and unequal to ''."""
     cols = list(EVENT_COLUMNS)
-    versions = events.repartition("GLOBALEVENTID").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    versions = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     per_id = versions.groupBy("GLOBALEVENTID").agg(F.sum("_n").alias("copies"),
                                                    F.count(F.lit(1)).alias("versions"))
     return (per_id.filter(F.col("copies") > 1)
