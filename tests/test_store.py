@@ -84,3 +84,23 @@ def test_lookup_answers_and_outcomes(spark):
     report = {(str(r.day), r.outcome): r.requests for r in store.miss_report(requests, df).collect()}
     assert report == {("1970-01-04", "found"): 2, ("1970-01-04", "bad_period"): 2,
                       ("1970-01-04", "bad_date"): 1, ("1970-01-04", "no_row"): 2}
+
+
+def test_rerun_with_the_same_staging_completes_an_interrupted_swap(spark, tmp_path):
+    import shutil
+    old = served(spark, [
+        ("daily", "A", 20170101, {"x:y": entry(1, 1.0, 1.0), "event_count": {"total": 1.0}}),
+        ("daily", "B", 20170102, {"p:q": entry(2, 1.0, 1.0), "event_count": {"total": 2.0}}),
+    ])
+    new = served(spark, [
+        ("daily", "B", 20170102, {"p:q": entry(5, 2.0, 2.0), "event_count": {"total": 5.0}}),
+    ]).drop("written_at")
+    target = store.SummaryStore(spark, str(tmp_path / "store")).initialize(old)
+    staging = str(tmp_path / "staging")
+    target.upsert(new, staging)
+    want = {(r.country, r.date): dict(r.events) for r in target.read().collect()}
+    # Lose the swapped partition, as a stop in the middle of the swap would.
+    shutil.rmtree(tmp_path / "store" / "grain=daily" / "year=2017")
+    target.upsert(new, staging)
+    got = {(r.country, r.date): dict(r.events) for r in target.read().collect()}
+    assert got == want and set(got) == {("A", 20170101), ("B", 20170102)}
