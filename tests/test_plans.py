@@ -38,3 +38,21 @@ def test_actor_profile_pushes_empty_checks_into_the_scan(spark, small_dir):
 def test_prefix_scan_pushes_the_prefix(spark, small_dir):
     plan = plan_of(ingest.scan_raw_by_prefix(spark, small_dir, "2016"))
     assert "StringStartsWith(file_name,2016)" in plan
+
+
+def test_no_job_plans_a_cartesian_product_nested_loop_or_python_stage(spark, small_dir):
+    from eventpulse.plans import quality, serving, stats, steps
+    jobs = [country.country_summary_all_grains, country.category_share_by_country,
+            country.country_daily_coverage, country.nearest_rank_percentile,
+            country.period_total_consistency, actor.actor_summary_all_grains,
+            serving.answer_lookup_requests, serving.lookup_miss_report,
+            serving.summary_drift_check, serving.served_summary_audit,
+            quality.duplicate_event_audit, quality.column_profile, quality.unknown_code_audit,
+            quality.decode_actor_attributes, quality.event_code_rollup,
+            stats.approx_distinct_actors, stats.approx_tone_percentiles,
+            stats.request_load_pattern, stats.request_load_forecast,
+            steps.collect_categories, steps.decode_strict]
+    for job in jobs:
+        plan = plan_of(job(spark, small_dir))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+            assert node not in plan, (job.__name__, node)
