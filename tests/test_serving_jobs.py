@@ -94,3 +94,9 @@ def test_export_lines_match_python_formatting(spark, small_dir):
     want = sorted("\t".join(text(v) for v in r)
                   for r in country.category_stats_all(spark, small_dir).collect())
     assert got == want
+
+
+def test_single_grain_upsert_leaves_other_grains(spark, small_dir):
+    got = packed_dict(serving.upsert_summary(spark, small_dir, "monthly"))
+    new = packed_dict(country.packed_summaries(spark, small_dir, ["monthly"]))
+    assert got == {**served_dict(spark, small_dir), **new}

@@ -104,3 +104,21 @@ def test_rerun_with_the_same_staging_completes_an_interrupted_swap(spark, tmp_pa
     target.upsert(new, staging)
     got = {(r.country, r.date): dict(r.events) for r in target.read().collect()}
     assert got == want and set(got) == {("A", 20170101), ("B", 20170102)}
+
+
+def test_point_lookup_reads_one_partition(spark, tmp_path):
+    old = served(spark, [
+        ("daily", "A", 20170101, {"x:y": entry(1, -2.0, 1.0), "event_count": {"total": 1.0}}),
+        ("monthly", "A", 201701, {"u:v": entry(3, 2.0, 0.0), "event_count": {"total": 3.0}}),
+    ])
+    from eventpulse.plans import serving
+    path = str(tmp_path / "store")
+    store.SummaryStore(spark, path).initialize(old)
+    got = serving.lookup_summary(spark, path, "A", "Daily", " 20170101").collect()
+    assert [(r.category, r.mentions, r.stability) for r in got] == [("x:y", 1.0, "danger")]
+    assert serving.lookup_summary(spark, path, "A", "weekly", "20170101").count() == 0
+    assert serving.lookup_summary(spark, path, "A", "monthly", "abc").count() == 0
+    assert serving.lookup_summary(spark, path, "B", "monthly", "201701").count() == 0
+    plan = serving.lookup_summary(spark, path, "A", "monthly", "201701")
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in text and "isnotnull(grain" in text
