@@ -208,10 +208,12 @@ def convert_to_parquet(spark: SparkSession, data_dir: str, target: str | None =
     some years read only those years' files.
 
     The partition value is the year parsed from ``Year`` (``-1`` when it is
-    not an integer); ``Year`` itself stays a data column, unchanged."""
+    not an integer); ``Year`` itself stays a data column, unchanged. No
+    shuffle: a year holding most events is written by every task in parallel,
+    each task sorting its rows by year so it keeps one file open at a time."""
     target = target or new_work_dir(spark, "news_events_by_year")
     year = F.coalesce(parse_int("Year"), F.lit(-1)).alias("event_year")
-    (read_events(spark, data_dir).select("*", year).repartition("event_year")
+    (read_events(spark, data_dir).select("*", year).sortWithinPartitions("event_year")
      .write.mode("overwrite").partitionBy("event_year").parquet(target))
     return spark.read.schema(_BY_YEAR_SCHEMA).parquet(target).select(*EVENT_SCHEMA.names)
 
