@@ -38,6 +38,11 @@ def build_session(app_name: str = "eventpulse", master: str | None = None,
         # bytecode); the per-operator code Spark then generates is split into
         # small methods that do get compiled.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Streaming state that must accept late rows of any age has no
+        # watermark; RocksDB keeps it off the JVM heap, on local disk, with
+        # incremental changes checkpointed to the shared folder.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
