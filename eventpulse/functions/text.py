@@ -57,16 +57,6 @@ def is_empty(c: Column | str) -> Column:
     return F.coalesce(col(c), F.lit("")) == ""
 
 
-def is_integer_text(c: Column | str) -> Column:
-    """An optional sign and digits, white space allowed around them."""
-    return F.coalesce(strip_ws(c).rlike(_INTEGER), F.lit(False))
-
-
-def is_decimal_text(c: Column | str) -> Column:
-    """A decimal number, exponent allowed, white space allowed around it."""
-    return F.coalesce(strip_ws(c).rlike(_DECIMAL), F.lit(False))
-
-
 def parse_int(c: Column | str, type_name: str = "int", stripped: bool = False) -> Column:
     """The value of integer text, NULL for anything else or outside ``type_name``.
 

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.functions.text import (
-    CENTS_DECIMAL,
     cents_to_double,
     coalesce_blank,
     is_blank,
@@ -217,6 +216,6 @@ def rejected_rows(reasons: DataFrame) -> DataFrame:
         "GLOBALEVENTID", "period", *[c for c in _USED if c != "GLOBALEVENTID"], "reason")
 
 
-__all__ = ["CENTS_DECIMAL", "REJECT_REASONS", "category_profile", "category_profile_rows",
+__all__ = ["REJECT_REASONS", "category_profile", "category_profile_rows",
            "chosen_actor", "decode", "first_failed_rule", "prepare", "rejected_rows",
            "rejection_reasons", "typed_rows", "with_periods"]

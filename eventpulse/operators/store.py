@@ -22,7 +22,6 @@ KEY = ["grain", "country", "date"]
 # On disk the store also carries the year of each key as a partition column.
 STORE_SCHEMA = T.StructType(SERVED_SCHEMA.fields + [T.StructField("year", T.IntegerType(), True)])
 TOTAL_ENTRY = "event_count"
-METRICS = ("Mentions", "avg_score", "avg_tone")
 
 
 def categories_of(events: Column) -> Column:
@@ -143,14 +142,6 @@ def store_year(grain: Column, date: Column) -> Column:
             .otherwise(date)).cast("int")
 
 
-def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Keyed replace: every old row whose key has no new row, plus the new
-    rows. A new key's map replaces the old one wholly, never merged."""
-    kept = old.join(new.select(*KEY), KEY, "left_anti")
-    return kept.select(*[F.col(c) for c in SERVED_SCHEMA.names]).unionByName(
-        new.select(*[F.col(c) for c in SERVED_SCHEMA.names]))
-
-
 def stamp(new: DataFrame, written_at: Column | None = None) -> DataFrame:
     """New serving rows with their write time."""
     return new.select(*KEY, "events",

@@ -149,3 +149,10 @@ def test_metric_maps_and_preview_follow_the_packed_summary(spark, small_dir):
                        for c, m in v.items()} for k, v in nested.items()}
     first = steps.preview_summary(spark, small_dir).collect()
     assert len(first) == 1 and (first[0].country, first[0].date) == min(packed)
+
+
+def test_rollups_over_one_cached_cleaning_equal_the_single_rollups(spark, small_dir):
+    from eventpulse.plans import actor
+    rollups = actor.actor_rollups(spark, small_dir)
+    assert sorted(rollups["daily"].collect()) == sorted(actor.actor_rollup_daily(spark, small_dir).collect())
+    assert sorted(rollups["yearly"].collect()) == sorted(actor.actor_rollup_yearly(spark, small_dir).collect())
