@@ -126,17 +126,32 @@ def decode(typed: DataFrame, dims: Dimensions) -> DataFrame:
                     "articles", "score_cents", "tone_cents"))
 
 
+def keep_if(condition: Column, row: Column) -> Column:
+    """A generator giving ``row``'s fields as columns when ``condition``
+    holds and no row otherwise: a filter and a projection in one step.
+
+    A plain ``filter`` would be pushed below the projection that parses the
+    fields and evaluate every parse twice; the condition of a generator
+    stays where it is, so each field is parsed once per row."""
+    return F.inline(F.when(condition, F.array(row)))
+
+
 def category_profile_rows(events: DataFrame, dims: Dimensions,
-                          grains: Sequence[str] = ("daily",)) -> DataFrame:
+                          grains: Sequence[str] = ("daily",),
+                          with_event_id: bool = False) -> DataFrame:
     """Kept, decoded events with internal exact columns:
-    ``grain, event_id, country, date, category, articles, score_cents, tone_cents``.
+    ``grain, [event_id,] country, date, category, articles, score_cents,
+    tone_cents``. The event id is only read when asked for, so the summaries
+    scan eight columns of the event table.
 
     The rules that do not depend on the grain, the measure parsing and the
     three dictionary joins run once per event row; only then is each row fanned
-    out to its grains, whose period columns are validated one by one. The kept
-    rows are those passing every rule, as in :func:`typed_rows`."""
+    out to the grains whose period column holds an integer. The kept rows are
+    those passing every rule, as in :func:`typed_rows`."""
     grains = list(grains)
     periods = sorted({period_column(g) for g in grains})
+    ids = ["event_id"] if with_event_id else []
+    id_field = [F.col("GLOBALEVENTID").alias("event_id")] if with_event_id else []
     base = events.select(*_USED, *periods)
     trimmed = base.select("*", *[strip_ws(F.coalesce(F.col(c), F.lit(""))).alias(f"_s_{c}")
                                  for c in _MEASURES if c != "period"])
@@ -150,39 +165,33 @@ def category_profile_rows(events: DataFrame, dims: Dimensions,
              & ~is_blank("EventRootCode")
              & F.col("_articles").isNotNull() & F.col("_score").isNotNull()
              & F.col("_tone").isNotNull())
-    typed = parsed.filter(valid).select(
-        F.col("GLOBALEVENTID").alias("event_id"),
+    kept = F.struct(
+        *id_field,
         F.col("ActionGeo_CountryCode").alias("country_code"),
         chosen_actor().alias("actor_code"),
         F.concat(F.lit("C"), F.col("EventRootCode")).alias("root_code"),
         F.col("_articles").alias("articles"), F.col("_score").alias("score_cents"),
         F.col("_tone").alias("tone_cents"), *periods)
+    typed = parsed.select(keep_if(valid, kept))
     c = dims.countries.select(F.col("code").alias("country_code"), F.col("label").alias("country"))
     a = dims.actor_types.select(F.col("code").alias("actor_code"), F.col("label").alias("actor"))
     r = dims.root_actions.select(F.col("code").alias("root_code"), F.col("label").alias("action"))
     decoded = (typed.join(c, "country_code").join(a, "actor_code").join(r, "root_code")
-               .select("event_id", "country",
+               .select(*ids, "country",
                        F.concat("actor", F.lit(":"), "action").alias("category"),
                        "articles", "score_cents", "tone_cents", *periods))
-    if len(grains) == 1:
-        fanned = decoded.select(F.lit(grains[0]).alias("grain"),
-                                F.col(period_column(grains[0])).alias("_period"), "*")
-    else:
-        choices = F.array(*[F.struct(F.lit(g).alias("grain"),
-                                     F.col(period_column(g)).alias("_period"))
-                            for g in grains])
-        fanned = decoded.select(F.explode(choices).alias("_g"), "*").select(
-            "_g.grain", "_g._period", *decoded.columns)
-    return (fanned.withColumn("date", parse_int("_period"))
-            .filter(F.col("date").isNotNull())
-            .select("grain", "event_id", "country", "date", "category", "articles",
-                    "score_cents", "tone_cents"))
+    dated = F.filter(F.array(*[
+        F.struct(F.lit(g).alias("grain"), parse_int(period_column(g)).alias("date"))
+        for g in grains]), lambda x: x["date"].isNotNull())
+    fanned = decoded.select(F.explode(dated).alias("_g"), *decoded.columns)
+    return fanned.select("_g.grain", *ids, "country", "_g.date", "category", "articles",
+                         "score_cents", "tone_cents")
 
 
 def category_profile(events: DataFrame, dims: Dimensions, grain: str = "daily") -> DataFrame:
     """Public form: ``event_id, country, date, category, articles, score, tone``
     with score and tone as doubles rounded to two places."""
-    rows = category_profile_rows(events, dims, [grain])
+    rows = category_profile_rows(events, dims, [grain], with_event_id=True)
     return rows.select("event_id", "country", "date", "category", "articles",
                        cents_to_double("score_cents").alias("score"),
                        cents_to_double("tone_cents").alias("tone"))
