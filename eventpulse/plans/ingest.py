@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventpulse.session import new_work_dir
-from eventpulse.sources import raw
+from eventpulse.sources import files, raw
 from eventpulse.sources.schema import EVENT_SCHEMA
 from eventpulse.sources.tables import read_event_lines
 
@@ -63,3 +63,17 @@ def events_tsv_to_parquet(spark: SparkSession, data_dir: str,
         raise ValueError("the event table must not be written inside the input folder")
     convert_lines(read_event_lines(spark, data_dir), target)
     return spark.read.schema(EVENT_SCHEMA).parquet(target)
+
+
+def convert_feed_files(spark: SparkSession, source: str, target: str,
+                       partition_by: str | None = None) -> DataFrame:
+    """Convert published feed files (a folder, file or glob of tab-separated
+    text) into the columnar event table at ``target`` and read it back.
+    The output must not lie under the source, so a rerun never reads it."""
+    if target.rstrip("/").startswith(source.rstrip("/*") + "/"):
+        raise ValueError("the event table must not be written inside the input folder")
+    writer = files.read_feed_tsv(spark, source).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(target)
+    return spark.read.schema(EVENT_SCHEMA).parquet(target)
