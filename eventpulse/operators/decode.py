@@ -37,19 +37,25 @@ def decode_attributes(events: DataFrame, codes: DataFrame, actors=(1, 2),
                       attributes=ACTOR_ATTRIBUTES, keep=()) -> DataFrame:
     """``event_id``, the ``keep`` columns and one label column per actor
     attribute (``a1_country``, ...). One left join per attribute against that
-    kind's deduplicated codes; NULL, blank or unlisted codes give NULL. The row
-    count never changes."""
+    kind's deduplicated codes; NULL, blank or unlisted codes give NULL. The
+    row count never changes.
+
+    Each kind's lookup is one DataFrame, joined under a different alias for
+    every attribute that uses it, so the lookups of one kind plan identically
+    and share a single broadcast."""
     table = dedup_code_table(codes).select("kind", "code", "label")
-    out = events
-    names = []
+    by_kind = {kind: table.filter(F.col("kind") == kind).select("code", "label")
+               for kind in {k for _, _, k in attributes}}
+    out = events.alias("e")
+    labels = []
     for n in actors:
         for name, suffix, kind in attributes:
             col = f"a{n}_{name}"
-            lookup = table.filter(F.col("kind") == kind).select(
-                F.col("code").alias(f"_k_{col}"), F.col("label").alias(col))
-            out = out.join(lookup, F.col(f"Actor{n}{suffix}") == F.col(f"_k_{col}"), "left")
-            names.append(col)
-    return out.select(F.col("GLOBALEVENTID").alias("event_id"), *keep, *names)
+            lookup = by_kind[kind].alias(col)
+            out = out.join(lookup, F.col(f"e.Actor{n}{suffix}") == F.col(f"{col}.code"), "left")
+            labels.append(F.col(f"{col}.label").alias(col))
+    return out.select(F.col("e.GLOBALEVENTID").alias("event_id"),
+                      *[F.col(f"e.{k}") for k in keep], *labels)
 
 
 def decode_event_codes(events: DataFrame, cameo_codes: DataFrame, cameo_scores: DataFrame
