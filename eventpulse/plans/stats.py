@@ -93,8 +93,8 @@ def request_load_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
         "per_week", F.col("requests") / F.col("weeks"))
 
 
-def request_load_forecast(spark: SparkSession, data_dir: str, horizon_hours: int = 168,
-                          history_weeks: int = 8) -> DataFrame:
+def forecast_hourly_load(requests: DataFrame, horizon_hours: int = 168,
+                         history_weeks: int = 8) -> DataFrame:
     """Expected requests for each hour of the ``horizon_hours`` after the last
     request: the seasonal (weekday, hour) mean over the last
     ``history_weeks`` weeks, counting hours without requests as zero.
@@ -103,8 +103,7 @@ def request_load_forecast(spark: SparkSession, data_dir: str, horizon_hours: int
     hours is generated from the observed time span only, so its size depends
     on the span, not on the request volume."""
     secs = F.unix_seconds(F.col("received_at"))
-    hourly = (read_requests(spark, data_dir)
-              .select((F.floor(secs / 3600)).cast("long").alias("h"))
+    hourly = (requests.select((F.floor(secs / 3600)).cast("long").alias("h"))
               .groupBy("h").agg(F.count(F.lit(1)).alias("n")))
     last = hourly.agg(F.max("h").alias("last"))
     window_start = F.col("last") - F.lit(history_weeks * 168) + 1
@@ -120,3 +119,9 @@ def request_load_forecast(spark: SparkSession, data_dir: str, horizon_hours: int
                     (F.col("slot") % 24).cast("int").alias("hour"),
                     F.coalesce("expected_requests", F.lit(0.0)).alias("expected_requests")))
 
+
+def request_load_forecast(spark: SparkSession, data_dir: str, horizon_hours: int = 168,
+                          history_weeks: int = 8) -> DataFrame:
+    """Expected lookup requests per hour for the week after the last request,
+    from the seasonal weekday-hour pattern of the recent weeks."""
+    return forecast_hourly_load(read_requests(spark, data_dir), horizon_hours, history_weeks)
