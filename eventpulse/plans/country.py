@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.text import cents_to_double
+from eventpulse.functions.text import cents_to_double, round_half_away
 from eventpulse.operators import clean, summary
 from eventpulse.session import new_work_dir
 from eventpulse.sources.schema import GRAINS
@@ -191,3 +191,30 @@ def period_total_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("grain") == "daily", F.col("total"))).alias("daily_sum"))
     return per_month.withColumn(
         "equal", F.coalesce(F.col("monthly_total") == F.col("daily_sum"), F.lit(False)))
+
+
+def country_tone_trend(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Per country and day, the day's articles and mean tone next to the same
+    figures over the trailing ``days`` calendar days, for monitoring how a
+    country's coverage and mood move.
+
+    Events are those the daily rules keep; tone means are of the per-event
+    rounded tone, rounded to two places, halves away from zero. Days whose
+    number is not a real calendar date have no place on the calendar and are
+    left out. The window runs over one row per (country, day), so a country
+    holding many events still holds at most one row per calendar day."""
+    rows = profile_rows(spark, data_dir, ["daily"])
+    per_day = rows.groupBy("country", "date").agg(
+        F.sum("articles").alias("articles"), F.sum("tone_cents").alias("_tone"),
+        F.count(F.lit(1)).alias("_events"))
+    day = F.to_date(F.try_to_timestamp(F.col("date").cast("string"), F.lit("yyyyMMdd")))
+    dated = per_day.withColumn("_day", F.datediff(day, F.lit("1970-01-01").cast("date"))).filter(
+        F.col("_day").isNotNull() & (F.col("date") >= 10000101) & (F.col("date") <= 99991231))
+    trailing = Window.partitionBy("country").orderBy("_day").rangeBetween(-(days - 1), 0)
+    return dated.select(
+        "country", "date", "articles",
+        round_half_away(F.col("_tone"), F.col("_events"), 2).alias("avg_tone"),
+        F.sum("articles").over(trailing).alias("trailing_articles"),
+        round_half_away(F.sum("_tone").over(trailing), F.sum("_events").over(trailing), 2)
+        .alias("trailing_avg_tone"),
+        F.count(F.lit(1)).over(trailing).alias("trailing_days"))
