@@ -6,9 +6,10 @@ place country, the actor type and the root action are all known to their
 dictionaries. Each kept event becomes one row labelled with its country name and
 its category ``"<actor type label>:<root action label>"``.
 
-Several grains can be cleaned in one pass: every event row is fanned out to one
-row per grain inside the same stage, each validated against its own period
-column, so one scan feeds daily, monthly and yearly summaries together.
+Several grains can be cleaned in one pass: each event is validated, parsed and
+decoded once, then fanned out to one row per grain whose period column is
+valid, inside the same stage, so one scan feeds daily, monthly and yearly
+summaries together.
 """
 
 from __future__ import annotations
@@ -67,18 +68,25 @@ def chosen_actor() -> Column:
 _MEASURES = ("period", "NumArticles", "GoldsteinScale", "AvgTone")
 
 
+def parse_measures(df: DataFrame, with_period: bool = True) -> DataFrame:
+    """Trim the measures (and the period) once, then parse them once:
+    ``_articles`` (long), ``_score``/``_tone`` (long hundredths) and
+    ``_date`` (int). The trimmed text stays alongside as ``_s_<column>``."""
+    columns = [c for c in _MEASURES if with_period or c != "period"]
+    trimmed = df.select(
+        "*", *[strip_ws(F.coalesce(F.col(c), F.lit(""))).alias(f"_s_{c}") for c in columns])
+    parsed = [parse_int("_s_NumArticles", "long", stripped=True).alias("_articles"),
+              parse_cents("_s_GoldsteinScale", stripped=True).alias("_score"),
+              parse_cents("_s_AvgTone", stripped=True).alias("_tone")]
+    if with_period:
+        parsed.append(parse_int("_s_period", stripped=True).alias("_date"))
+    return trimmed.select("*", *parsed)
+
+
 def prepare(projected: DataFrame) -> DataFrame:
-    """Trim the period and measures once, then parse them once: ``_date``
-    (int), ``_articles`` (long), ``_score``/``_tone`` (long hundredths). Raw
-    codes and the raw period stay alongside for the rules and the audits."""
-    trimmed = projected.select(
-        "*", *[strip_ws(F.coalesce(F.col(c), F.lit(""))).alias(f"_s_{c}") for c in _MEASURES])
-    return trimmed.select(
-        "*",
-        parse_int("_s_period", stripped=True).alias("_date"),
-        parse_int("_s_NumArticles", "long", stripped=True).alias("_articles"),
-        parse_cents("_s_GoldsteinScale", stripped=True).alias("_score"),
-        parse_cents("_s_AvgTone", stripped=True).alias("_tone"))
+    """Rows of :func:`with_periods` with trimmed and parsed period and
+    measures, for the ordered rules and the audits; raw fields stay."""
+    return parse_measures(projected)
 
 
 def first_failed_rule() -> Column:
@@ -96,36 +104,6 @@ def first_failed_rule() -> Column:
                   | F.col("_score").isNull() | F.col("_tone").isNull(), "bad_number"))
 
 
-def typed_rows(projected: DataFrame) -> DataFrame:
-    """Rows passing the row-level rules, typed: ``date`` int, ``articles`` long,
-    ``score_cents``/``tone_cents`` as long hundredths (rounded half away from
-    zero), plus the codes to decode."""
-    return (prepare(projected).filter(first_failed_rule().isNull())
-            .select("grain",
-                    F.col("GLOBALEVENTID").alias("event_id"),
-                    F.col("ActionGeo_CountryCode").alias("country_code"),
-                    chosen_actor().alias("actor_code"),
-                    F.concat(F.lit("C"), F.col("EventRootCode")).alias("root_code"),
-                    F.col("_date").alias("date"),
-                    F.col("_articles").alias("articles"),
-                    F.col("_score").alias("score_cents"),
-                    F.col("_tone").alias("tone_cents")))
-
-
-def decode(typed: DataFrame, dims: Dimensions) -> DataFrame:
-    """Replace the three codes with labels; unknown codes drop the row.
-
-    Three many-to-one equi-joins against the (size-checked, broadcast)
-    dictionaries, matched exactly: case and spaces matter."""
-    c = dims.countries.select(F.col("code").alias("country_code"), F.col("label").alias("country"))
-    a = dims.actor_types.select(F.col("code").alias("actor_code"), F.col("label").alias("actor"))
-    r = dims.root_actions.select(F.col("code").alias("root_code"), F.col("label").alias("action"))
-    return (typed.join(c, "country_code").join(a, "actor_code").join(r, "root_code")
-            .select("grain", "event_id", "country", "date",
-                    F.concat("actor", F.lit(":"), "action").alias("category"),
-                    "articles", "score_cents", "tone_cents"))
-
-
 def keep_if(condition: Column, row: Column) -> Column:
     """A generator giving ``row``'s fields as columns when ``condition``
     holds and no row otherwise: a filter and a projection in one step.
@@ -147,19 +125,12 @@ def category_profile_rows(events: DataFrame, dims: Dimensions,
     The rules that do not depend on the grain, the measure parsing and the
     three dictionary joins run once per event row; only then is each row fanned
     out to the grains whose period column holds an integer. The kept rows are
-    those passing every rule, as in :func:`typed_rows`."""
+    exactly those :func:`rejection_reasons` marks ``kept``."""
     grains = list(grains)
     periods = sorted({period_column(g) for g in grains})
     ids = ["event_id"] if with_event_id else []
     id_field = [F.col("GLOBALEVENTID").alias("event_id")] if with_event_id else []
-    base = events.select(*_USED, *periods)
-    trimmed = base.select("*", *[strip_ws(F.coalesce(F.col(c), F.lit(""))).alias(f"_s_{c}")
-                                 for c in _MEASURES if c != "period"])
-    parsed = trimmed.select(
-        "*",
-        parse_int("_s_NumArticles", "long", stripped=True).alias("_articles"),
-        parse_cents("_s_GoldsteinScale", stripped=True).alias("_score"),
-        parse_cents("_s_AvgTone", stripped=True).alias("_tone"))
+    parsed = parse_measures(events.select(*_USED, *periods), with_period=False)
     valid = (~is_blank("ActionGeo_CountryCode")
              & ~(is_blank("Actor1Type1Code") & is_blank("Actor2Type1Code"))
              & ~is_blank("EventRootCode")
@@ -225,6 +196,6 @@ def rejected_rows(reasons: DataFrame) -> DataFrame:
         "GLOBALEVENTID", "period", *[c for c in _USED if c != "GLOBALEVENTID"], "reason")
 
 
-__all__ = ["REJECT_REASONS", "category_profile", "category_profile_rows",
-           "chosen_actor", "decode", "first_failed_rule", "prepare", "rejected_rows",
-           "rejection_reasons", "typed_rows", "with_periods"]
+__all__ = ["REJECT_REASONS", "category_profile", "category_profile_rows", "chosen_actor",
+           "first_failed_rule", "keep_if", "parse_measures", "prepare", "rejected_rows",
+           "rejection_reasons", "with_periods"]
