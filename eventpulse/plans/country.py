@@ -152,7 +152,9 @@ def nearest_rank_percentiles(values: DataFrame, group: str, value: str,
     Values are first counted per distinct value, so a hot group only ships its
     distinct values through the shuffle; a running count over them then marks
     which ranks each distinct value covers, with no join against the
-    percentile list."""
+    percentile list. The window holds one row per distinct value of a group:
+    bounded for rounded values such as tone in hundredths; for values of
+    unbounded cardinality use the approximate percentiles instead."""
     counted = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(
         F.count(F.lit(1)).alias("_c"))
     w_all = Window.partitionBy(group)
