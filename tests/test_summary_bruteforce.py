@@ -93,3 +93,50 @@ def test_daily_summary_matches_brute_force(spark):
     want = brute_force(rows)
     assert len(want) > 50
     assert got == want
+
+
+def py_truncate(s):
+    if s is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", s):
+        return None
+    v = int(Decimal(s).to_integral_value(rounding="ROUND_DOWN"))
+    return v if -(2 ** 31) <= v < 2 ** 31 else None
+
+
+def test_actor_rollup_matches_brute_force(spark):
+    from eventpulse.operators import actor
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        pick = rng.choice
+        rows.append({"GLOBALEVENTID": str(i), "SQLDATE": pick(DAYS),
+                     "ActionGeo_CountryCode": pick(COUNTRY_CODES),
+                     "Actor1Type1Code": pick(ACTOR_CODES), "EventRootCode": pick(ROOTS),
+                     "NumArticles": pick(ARTICLES), "GoldsteinScale": pick(SCORES),
+                     "AvgTone": pick(SCORES)})
+    cleaned = actor.clean_actor_profile(events(spark, rows), dims(spark))
+    got = {tuple(r) for r in actor.actor_rollup(
+        actor.with_grain_dates(cleaned, ["daily"]), ("country", "date", "actor")).collect()}
+    countries, actors = dict(COUNTRIES), dict(ACTOR_TYPES)
+    groups = {}
+    for r in rows:
+        country = countries.get(r["ActionGeo_CountryCode"], "")
+        label = actors.get(r["Actor1Type1Code"], "")
+        if not country or not label or any(r[c] in (None, "") for c in
+                                           ("NumArticles", "GoldsteinScale", "AvgTone")):
+            continue
+        g = groups.setdefault((country, py_truncate(r["SQLDATE"]), label), ([], [], []))
+        for values, column in zip(g, ("NumArticles", "GoldsteinScale", "AvgTone")):
+            values.append(py_truncate(r[column]))
+
+    def mean(values):
+        kept = [v for v in values if v is not None]
+        if not kept:
+            return None
+        q = (Decimal(sum(kept)) / Decimal(len(kept))).quantize(Decimal(1), rounding=ROUND_HALF_UP)
+        return float(q)
+    want = set()
+    for (country, day, label), (arts, gs, ts) in groups.items():
+        kept = [a for a in arts if a is not None]
+        want.add((country, day, label, sum(kept) if kept else None, mean(gs), mean(ts)))
+    assert len(want) > 20
+    assert got == want
