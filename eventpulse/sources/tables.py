@@ -20,15 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A large table already splits into many more partitions than there are
-    cores, and is returned unchanged. A small table stored as one Parquet row
-    group would otherwise run all its per-row parsing in a single task; it is
-    spread round-robin instead. Catalyst still prunes columns and pushes
-    filters through the repartition into the scan."""
+    """Spread a scan that has far fewer partitions than there are cores.
+
+    A small table stored as one Parquet row group would otherwise run all its
+    per-row parsing in a single task; when a scan has fewer partitions than a
+    quarter of the cores, it is spread round-robin over all of them (the
+    shuffle carries only the pruned columns). Anything larger keeps its own
+    splits, and a large table is returned unchanged. Catalyst still prunes
+    columns and pushes filters through the repartition into the scan."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < max(2, cores // 4):
         return df.repartition(cores)
     return df
 
