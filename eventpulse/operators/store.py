@@ -107,7 +107,10 @@ def answer(requests: DataFrame, served: DataFrame) -> DataFrame:
     """One row per stored category of each found request, or one row with
     NULL category and metrics for a miss (or a found summary without
     categories); every request appears."""
-    matched = match_requests(requests, served)
+    return _answer_rows(match_requests(requests, served))
+
+
+def _answer_rows(matched: DataFrame) -> DataFrame:
     status = F.when(F.col("_found"), "found").otherwise("missing")
     cats = F.when(F.col("_found"), categories_of(F.col("_events")))
     exploded = matched.select("request_id", status.alias("status"),
@@ -120,6 +123,26 @@ def answer(requests: DataFrame, served: DataFrame) -> DataFrame:
         F.when(F.col("category").isNotNull(), stability_class()).alias("stability"))
 
 
+def answer_from_store(requests: DataFrame, store_path: str) -> DataFrame:
+    """:func:`answer` against a partitioned store on disk.
+
+    The join also matches the store's partition columns (grain and the year
+    of the date), so the store is joined partition-aligned, and where Spark's
+    dynamic partition pruning applies (it needs
+    ``spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly=false``
+    for this outer join) only partitions some request names are read."""
+    spark = requests.sparkSession
+    stored = keyed.read_keyed(spark, store_path, STORE_SCHEMA)
+    req = parsed_requests(requests).withColumn(
+        "_year", store_year(F.col("_grain"), F.col("_date"))).withColumn("_country", F.col("country"))
+    rows = stored.select(F.col("grain").alias("_grain"), F.col("year").alias("_year"),
+                         F.col("country").alias("_country"), F.col("date").alias("_date"),
+                         F.col("events").alias("_events"), F.lit(True).alias("_found"))
+    matched = req.join(rows, ["_grain", "_year", "_country", "_date"], "left").withColumn(
+        "_found", F.coalesce("_found", F.lit(False)))
+    return _answer_rows(matched)
+
+
 def outcome() -> Column:
     return (F.when(F.col("_grain").isNull(), "bad_period")
             .when(F.col("_date").isNull(), "bad_date")

@@ -122,3 +122,13 @@ def test_point_lookup_reads_one_partition(spark, tmp_path):
     plan = serving.lookup_summary(spark, path, "A", "monthly", "201701")
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in text and "isnotnull(grain" in text
+
+
+def test_lookups_against_the_partitioned_store_match_the_table_answers(spark, small_dir, tmp_path):
+    from eventpulse.sources.tables import read_requests, read_served
+    path = str(tmp_path / "store")
+    store.SummaryStore(spark, path).initialize(read_served(spark, small_dir))
+    requests = read_requests(spark, small_dir)
+    got = store.answer_from_store(requests, path)
+    want = store.answer(requests, read_served(spark, small_dir))
+    assert sorted(got.collect()) == sorted(want.collect())
