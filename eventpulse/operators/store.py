@@ -124,13 +124,9 @@ def _answer_rows(matched: DataFrame) -> DataFrame:
 
 
 def answer_from_store(requests: DataFrame, store_path: str) -> DataFrame:
-    """:func:`answer` against a partitioned store on disk.
-
-    The join also matches the store's partition columns (grain and the year
-    of the date), so the store is joined partition-aligned, and where Spark's
-    dynamic partition pruning applies (it needs
-    ``spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly=false``
-    for this outer join) only partitions some request names are read."""
+    """:func:`answer` against a partitioned store on disk, so lookups can run
+    against the store a load just wrote. The join keys include the store's
+    partition columns (grain and the year of the date)."""
     spark = requests.sparkSession
     stored = keyed.read_keyed(spark, store_path, STORE_SCHEMA)
     req = parsed_requests(requests).withColumn(
