@@ -100,3 +100,21 @@ def test_single_grain_upsert_leaves_other_grains(spark, small_dir):
     got = packed_dict(serving.upsert_summary(spark, small_dir, "monthly"))
     new = packed_dict(country.packed_summaries(spark, small_dir, ["monthly"]))
     assert got == {**served_dict(spark, small_dir), **new}
+
+
+def test_refresh_twice_against_one_store_changes_nothing(spark, small_dir, tmp_path):
+    path = str(tmp_path / "store")
+    first = packed_dict(serving.summary_refresh_touched_periods(spark, small_dir, store_path=path))
+    again = packed_dict(serving.summary_refresh_touched_periods(spark, small_dir, store_path=path))
+    assert first == again
+
+
+def test_quarantine_holds_exactly_the_rejected_rows(spark, small_dir, tmp_path):
+    target = str(tmp_path / "rejected")
+    counts = {r.reason: r.rows
+              for r in country.validate_events_with_reasons(spark, small_dir,
+                                                           quarantine_dir=target).collect()}
+    written = spark.read.parquet(target)
+    per_reason = {r.reason: r["count"] for r in written.groupBy("reason").count().collect()}
+    assert per_reason == {k: v for k, v in counts.items() if k != "kept"}
+    assert "GLOBALEVENTID" in written.columns and "period" in written.columns
