@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpulse.session import work_root
 
-#: Growth of the number of members that a bucket's others are compared with.
+#: Growth of the number of others that an id is compared with.
 WIDENING = 8
 
 
@@ -21,15 +21,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links(a, b)``; the component is the
     smallest id reachable.
 
-    Alternates two steps until the links no longer change: each node points its
+    Alternates two steps until every id points to a root: each node points its
     larger neighbours to the smallest one it knows, then its smaller ones. The
     number of steps grows with the logarithm of a component's size. Minima are
     combined before the shuffle, so a node with very many links is no burden.
     """
     work_root(links.sparkSession)
     down = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct()
-    seen = None
-    while True:
+    unsettled = True
+    while unsettled:
         both = down.unionByName(down.select(F.col("low").alias("node"), F.col("node").alias("low")))
         smallest = both.groupBy("node").agg(F.min("low").alias("least"))
         large = (both.where("low > node").join(smallest, "node")
@@ -38,42 +38,42 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = (large.join(smallest, "node").where("low <> least")
                  .select(F.col("low").alias("node"), F.col("least").alias("low")))
         down = small.unionByName(smallest.withColumnRenamed("least", "low")).distinct().checkpoint()
-        state = down.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
-    roots = down.select(F.col("low").alias("id")).distinct()
+        roots = down.select(F.col("low").alias("node")).distinct()
+        unsettled = not down.select("node").unionByName(roots).groupBy("node").count().where("count > 1").isEmpty()
     return down.select(F.col("node").alias("id"), F.col("low").alias("component")).unionByName(
-        roots.select("id", F.col("id").alias("component")))
+        roots.select(F.col("node").alias("id"), F.col("node").alias("component")))
 
 
-def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of all ids that share a bucket and pass ``confirm``.
+def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
+                 evidence: Callable[[DataFrame], DataFrame], agree: Callable[[Column, Column], Column]) -> DataFrame:
+    """Components of all ids that share a bucket and agree.
 
-    ``members`` holds ``(bucket, id)``; ``confirm`` gets candidate pairs
-    ``(a, b)``, a < b, and returns those that are links. Returns ``(id,
+    ``members`` holds ``(bucket, id)``, no row twice. ``compare`` gets pairs ``(a, b)``, a <
+    b, drops those that its sketches rule out and adds a ``distance`` to the
+    rest. ``evidence`` gets ids and returns ``(id, evidence)``; ``agree`` tells
+    from the evidence of two ids whether they are linked. Returns ``(id,
     component)`` for ids with a link.
 
     The result is that of comparing all pairs within each bucket, without
-    making them. First, all members are compared with the smallest one of
-    their bucket. After that only members of different components can change
-    anything: they are compared with about 8 others of the bucket, then 64 and
-    so on until the whole bucket has been met. A large group of copies is one
-    component after the first step and costs no more.
+    making them: a pair inside one component can change nothing. First, all
+    members meet the smallest one of their bucket. Members that then lie in
+    different components meet about 8 others of the bucket, then 64 and so on
+    until the whole bucket has been met. Of the pairs that a meeting gives,
+    each id's nearest is checked first. A large group of copies becomes one
+    component in the first steps and costs little more than a small one.
     """
     work_root(members.sparkSession)
-    members = members.distinct()
-    shared = (members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
     shared = members.join(shared, "bucket").checkpoint()
-    links = confirm(shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()).checkpoint()
+    pairs = shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    components = _link(pairs, pairs.select("a", "b").limit(0), compare, evidence, agree)
     met, reach = 0, WIDENING
     while True:
-        components = connected_components(links).checkpoint()
         labelled = (shared.where(F.col("size") > max(met, 2)).join(components, "id", "left")
                     .select("bucket", "id", "size", F.coalesce("component", "id").alias("component")))
         divided = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low <> high").select("bucket"))
-        # An id's turn is the same in all buckets, so pairs recur and are met once.
+        # An id's turn is the same in all buckets, so the same pairs recur and are checked once.
         turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
         left = labelled.join(divided, "bucket").withColumn("turn", turn).checkpoint()
         if left.isEmpty():
@@ -81,6 +81,27 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
         others = left.where((F.col("turn") >= met) & (F.col("turn") < reach)).select(
             "bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
         pairs = (left.join(others, "bucket").where("component <> other_component")
-                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-        links = links.unionByName(confirm(pairs)).checkpoint()
+                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
+        components = _link(pairs, components.toDF("b", "a"), compare, evidence, agree)
         met, reach = reach, reach * WIDENING
+
+
+def _link(pairs: DataFrame, links: DataFrame, compare: Callable[[DataFrame], DataFrame],
+          evidence: Callable[[DataFrame], DataFrame], agree: Callable[[Column, Column], Column]) -> DataFrame:
+    """Components of ``links`` and of those ``pairs`` that agree."""
+    nearest = Window.partitionBy("b").orderBy("distance", "a")
+    pairs = compare(pairs.distinct()).withColumn("place", F.row_number().over(nearest)).checkpoint()
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    known = evidence(ids).checkpoint()
+    components, tried = connected_components(links).checkpoint(), 1
+    while not pairs.isEmpty():
+        confirmed = (pairs.where(F.col("place") <= tried)
+                     .join(known.toDF("a", "evidence_a"), "a").join(known.toDF("b", "evidence_b"), "b")
+                     .where(agree(F.col("evidence_a"), F.col("evidence_b"))).select("a", "b"))
+        components = connected_components(components.toDF("b", "a").unionByName(confirmed)).checkpoint()
+        pairs = (pairs.where(F.col("place") > tried)
+                 .join(components.toDF("a", "component_a"), "a", "left").join(components.toDF("b", "component_b"), "b", "left")
+                 .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
+                 .select("a", "b", "place").checkpoint())
+        tried *= WIDENING
+    return components

@@ -13,6 +13,7 @@ compared with each other.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventpulse.llm.batches import with_columns_from_text
+from eventpulse.llm.batches import slices_by_bytes, with_columns_from_text
+from eventpulse.llm.bitmaps import bitmap_slot, in_bitmap, slot_bitmap
 from eventpulse.llm.components import link_buckets
 from eventpulse.llm.word_hashes import distinct_sets, mixed, shingles, word_hashes
 
@@ -28,8 +30,8 @@ from eventpulse.llm.word_hashes import distinct_sets, mixed, shingles, word_hash
 BANDS, BAND_SAMPLES = 24, 5
 SKETCH_BITS = 512
 #: A pair is dropped unchecked only if its estimate is this far below the
-#: threshold, which is over six standard deviations of the estimate.
-SKETCH_MARGIN = 0.25
+#: threshold, which is over four standard deviations of the estimate.
+SKETCH_MARGIN = 0.15
 
 SKETCH_FIELDS = T.StructType([
     T.StructField("n_shingles", T.LongType()),
@@ -102,21 +104,20 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
                     F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).checkpoint())
     limit = most_differing_bits(percent / 100 - SKETCH_MARGIN)
 
-    def confirm(pairs: DataFrame) -> DataFrame:
+    def compare(pairs: DataFrame) -> DataFrame:
         of = lambda side: classes.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
-        alike = (pairs.join(of("a"), "a").join(of("b"), "b")
-                 .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                 .where(differing_bits("sketch_a", "sketch_b") <= limit).select("a", "b").checkpoint())
-        wanted = alike.select(F.col("a").alias("id")).union(alike.select("b")).distinct()
-        sets = shingle_sets(rows.join(wanted, "id"), size).checkpoint()
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - both
-        return (alike.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-                .where(both * 100 >= union * percent).select("a", "b"))
+        return (pairs.join(of("a"), "a").join(of("b"), "b")
+                .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+                .select("a", "b", differing_bits("sketch_a", "sketch_b").alias("distance"))
+                .where(F.col("distance") <= limit).distinct())
+
+    def agree(a: F.Column, b: F.Column) -> F.Column:
+        both = F.size(F.array_intersect(a, b))
+        return both * 100 >= (F.size(a) + F.size(b) - both) * percent
 
     members = classes.select("id", F.posexplode("bands").alias("band", "key")).select(
         F.xxhash64("band", "key").alias("bucket"), "id")
-    components = link_buckets(members, confirm)
+    components = link_buckets(members, compare, lambda ids: shingle_sets(rows, ids, size), agree)
     named = (classes.join(components, "id", "left")
              .select("set_key", F.coalesce("component", "id").alias("component_id")))
     return (sketched.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
@@ -125,15 +126,23 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))
 
 
-def shingle_sets(rows: DataFrame, size: int) -> DataFrame:
-    """``id`` and its full set of shingle hashes, from ``rows(id, text)``."""
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        found = distinct_sets(shingles(word_hashes(texts), size))
-        offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))]
+def shingle_sets(rows: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``id`` and its full set of shingle hashes, for those ``rows(id, text)``
+    that are in ``ids``. A bitmap of the ids keeps other texts from the shuffle."""
+    wanted = slot_bitmap(ids.select(bitmap_slot("id").alias("slot")), "slot")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            near = whole.filter(pa.array(in_bitmap(wanted, whole.column(0).to_numpy())))
+            for batch in slices_by_bytes(near, 2):
+                found = distinct_sets(shingles(word_hashes(batch.column(2)), size))
+                offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(1), sets], ["id", "evidence"])
 
-    field = T.StructField("shingles", T.ArrayType(T.LongType()))
-    return with_columns_from_text(rows, "text", T.StructType([field]), compute).select("id", "shingles")
+    texts = rows.where("id is not null").select(bitmap_slot("id").alias("slot"), "id", F.coalesce("text", F.lit("")).alias("text"))
+    schema = T.StructType([rows.schema["id"], T.StructField("evidence", T.ArrayType(T.LongType()))])
+    return texts.mapInArrow(run, schema).join(ids, "id", "left_semi")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
