@@ -25,6 +25,7 @@ from eventpulse.llm.batches import slices_by_bytes, with_columns_from_text
 from eventpulse.llm.bitmaps import bitmap_slot, in_bitmap, slot_bitmap
 from eventpulse.llm.components import link_buckets
 from eventpulse.llm.word_hashes import distinct_sets, mixed, shingles, word_hashes
+from eventpulse.session import work_root
 
 #: At similarity 0.85 all 24 bands miss a pair once in a million; at 0.8, once in 15,000.
 BANDS, BAND_SAMPLES = 24, 5
@@ -97,6 +98,7 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
     with a NULL id is its own component, NULL, and is kept. Rows that repeat an
     id count as one document with the links of all their texts.
     """
+    work_root(documents.sparkSession)
     rows = documents.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sketched = with_columns_from_text(rows, "text", SKETCH_FIELDS, lambda texts: sketch_texts(texts, size)).drop("text").checkpoint()
     classes = (sketched.where("n_shingles > 0 and id is not null").groupBy("set_key")
