@@ -12,8 +12,11 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """``(text, label)`` of at most ``most`` of ``labels(doc_id, label)``, drawn by
-    hash. The drawn labels are so few that they are sent to every task."""
-    drawn = (labels.where("label is not null").orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(most))
-    return (documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    """``(text, label)`` of at most ``most`` of ``labels(doc_id, label)`` for each
+    of the labels 0 and 1, drawn by hash. The drawn labels are so few that they
+    are sent to every task."""
+    def drawn(label: int) -> DataFrame:
+        return labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(most)
+
+    return (documents.select("doc_id", "text").join(F.broadcast(drawn(0).union(drawn(1))), "doc_id")
             .select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")))

@@ -23,8 +23,8 @@ from eventpulse.llm.labelled import fold, training_sample
 WIDTH, STRIDE, FILTERS = 8, 2, 16
 CHUNK = 256
 CHUNK_BYTES = CHUNK + WIDTH - STRIDE
-#: Labelled documents that a model is fitted on at most, and chunks of each.
-TRAINING_DOCUMENTS, TRAINING_CHUNKS = 4000, 12
+#: Documents of each label that a model is fitted on at most, and chunks of each.
+TRAINING_DOCUMENTS, TRAINING_CHUNKS = 2000, 12
 EPOCHS, BATCH, RATE = 12, 64, 0.01
 THRESHOLD = 0.3
 
@@ -116,7 +116,8 @@ def score_texts(model: QualityModel, texts: list[bytes], at_once: int = 1024) ->
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """A model fitted on at most 4,000 of ``labels(doc_id, label)``. Long
+    """A model fitted on at most 2,000 documents of each label in
+    ``labels(doc_id, label)``. Long
     training texts give twelve chunks, evenly spread; scoring reads them all."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

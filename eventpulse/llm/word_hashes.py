@@ -20,10 +20,14 @@ BLOCK_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
-    """Hash of each word, and the index of each text's first word (one more at the end)."""
+    """Hash of each word, and the index of each text's first word (one more at
+    the end). Where known, also the bytes of all texts and each word's place in them."""
 
     hashes: np.ndarray
     first: np.ndarray
+    data: np.ndarray = np.empty(0, np.uint8)
+    begin: np.ndarray = np.empty(0, np.int64)
+    end: np.ndarray = np.empty(0, np.int64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -49,8 +53,8 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def _block(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First bytes and hashes of the words in a block; ``starts`` are the
+def _block(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First bytes, ends and hashes of the words in a block; ``starts`` are the
     positions where a text begins, which ends the word before."""
     inside = values != 0
     opens = inside.copy()
@@ -62,7 +66,7 @@ def _block(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
     begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return begin, mixed((sums[end] - sums[begin]) * down[begin])
+    return begin, end, mixed((sums[end] - sums[begin]) * down[begin])
 
 
 def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
@@ -72,7 +76,7 @@ def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    table, at, begins, hashes = byte_values(separators), 0, [], []
+    table, at, begins, ends, hashes = byte_values(separators), 0, [], [], []
     while at < len(data):
         end = min(at + BLOCK_BYTES, len(data))
         values = table[data[at:end]]
@@ -83,13 +87,15 @@ def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
             end = at + int(gaps[-1]) + 1
             values = values[:end - at]
         inner = offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, end)] - at
-        begin, found = _block(values, inner)
+        begin, stop, found = _block(values, inner)
         begins.append(begin + at)
+        ends.append(stop + at)
         hashes.append(found)
         at = end
     if not begins:
         return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(begins), offsets))
+    begin = np.concatenate(begins)
+    return Words(np.concatenate(hashes), np.searchsorted(begin, offsets), data, begin, np.concatenate(ends))
 
 
 def shingles(words: Words, size: int) -> Words:
