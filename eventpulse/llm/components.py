@@ -97,7 +97,7 @@ def _link(pairs: DataFrame, links: DataFrame, compare: Callable[[DataFrame], Dat
     while not pairs.isEmpty():
         confirmed = (pairs.where(F.col("place") <= tried)
                      .join(known.toDF("a", "evidence_a"), "a").join(known.toDF("b", "evidence_b"), "b")
-                     .where(agree(F.col("evidence_a"), F.col("evidence_b"))).select("a", "b"))
+                     .where(agree(F.col("evidence_a"), F.col("evidence_b"))).select("a", "b").checkpoint())
         components = connected_components(components.toDF("b", "a").unionByName(confirmed)).checkpoint()
         pairs = (pairs.where(F.col("place") > tried)
                  .join(components.toDF("a", "component_a"), "a", "left").join(components.toDF("b", "component_b"), "b", "left")

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +26,24 @@ def training_sample(documents: DataFrame, labels: DataFrame, most: int) -> DataF
 
     return (documents.select("doc_id", "text").join(F.broadcast(drawn(0).union(drawn(1))), "doc_id")
             .select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")))
+
+
+def trained(sample: DataFrame, train: Callable[[pa.Array, np.ndarray], Any]) -> Any:
+    """What ``train`` makes of a bounded sample, its first column and its labels.
+
+    Training runs in one task, so the driver only ever holds the model, and a
+    lost executor means another attempt. Rows are sorted first: the model is the
+    same whatever the order in which they arrive.
+    """
+    kind = pa.binary() if sample.dtypes[0][1] == "binary" else pa.string()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = [pa.RecordBatch.from_arrays([b.column(0).cast(kind), b.column(1)], ["value", "label"]) for b in batches]
+        rows = pa.Table.from_batches(arrays, schema=pa.schema([("value", kind), ("label", pa.int32())])).sort_by(
+            [("value", "ascending"), ("label", "ascending")])
+        values = rows["value"].combine_chunks()
+        values = values.chunk(0) if isinstance(values, pa.ChunkedArray) else values
+        model = train(values, rows["label"].to_numpy().astype(np.float32))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    return pickle.loads(sample.coalesce(1).mapInArrow(run, "model binary").first()["model"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventpulse.llm.batches import with_columns_from_text
-from eventpulse.llm.labelled import fold, training_sample
+from eventpulse.llm.labelled import fold, trained, training_sample
 
 WIDTH, STRIDE, FILTERS = 8, 2, 16
 CHUNK = 256
@@ -125,10 +125,10 @@ def fit(documents: DataFrame, labels: DataFrame) -> QualityModel:
             kept = [part[np.linspace(0, len(part) - 1, min(len(part), TRAINING_CHUNKS)).astype(int)].tobytes() for part in parts]
             yield pa.RecordBatch.from_arrays([pa.array(kept, pa.binary()), batch.column(1)], ["chunks", "label"])
 
-    rows = training_sample(documents, labels, TRAINING_DOCUMENTS).mapInArrow(cut, "chunks binary, label int").collect()
-    rows = sorted(rows, key=lambda row: (bytes(row["chunks"]), row["label"]))  # the same model whatever the order of tasks
-    return train([np.frombuffer(row["chunks"], np.uint8).reshape(-1, CHUNK_BYTES) for row in rows],
-                 np.array([row["label"] for row in rows], np.float32))
+    def learn(texts: pa.Array, found: np.ndarray) -> QualityModel:
+        return train([np.frombuffer(text, np.uint8).reshape(-1, CHUNK_BYTES) for text in texts.to_pylist()], found)
+
+    return trained(training_sample(documents, labels, TRAINING_DOCUMENTS).mapInArrow(cut, "chunks binary, label int"), learn)
 
 
 def with_quality(documents: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventpulse.llm.batches import with_columns_from_text
-from eventpulse.llm.labelled import fold, training_sample
+from eventpulse.llm.labelled import fold, trained, training_sample
 from eventpulse.llm.quality import sigmoid
 from eventpulse.llm.word_hashes import WHITE_SPACE, Words, mixed, word_hashes
 
@@ -213,9 +213,7 @@ def calibrated(texts: pa.Array, labels: np.ndarray) -> Model:
 
 def fit(documents: DataFrame, labels: DataFrame) -> Model:
     """A model fitted on at most 1,200 documents of each label in ``labels(doc_id, label)``."""
-    rows = training_sample(documents, labels, TRAINING_DOCUMENTS).collect()
-    rows = sorted(rows, key=lambda row: (row["text"], row["label"]))  # the same model whatever the order of tasks
-    return calibrated(pa.array([row["text"] for row in rows], pa.string()), np.array([row["label"] for row in rows], np.float32))
+    return trained(training_sample(documents, labels, TRAINING_DOCUMENTS), calibrated)
 
 
 def with_toxicity(documents: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
