@@ -26,6 +26,8 @@ CHUNK_BYTES = CHUNK + WIDTH - STRIDE
 #: Documents of each label that a model is fitted on at most, and chunks of each.
 TRAINING_DOCUMENTS, TRAINING_CHUNKS = 2000, 12
 EPOCHS, BATCH, RATE = 12, 64, 0.01
+#: A few documents are gone through more often, up to this number of steps.
+LEAST_STEPS = 300
 THRESHOLD = 0.3
 
 
@@ -74,7 +76,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Quality
         return model._replace(weights=model.weights * 0, bias=np.array([np.log((share + 0.01) / (1.01 - share))], np.float32))
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in model]
     step = 0
-    for _ in range(EPOCHS):
+    for _ in range(max(EPOCHS, LEAST_STEPS * BATCH // len(texts))):
         order = draw.permutation(len(texts))
         for at in range(0, len(order), BATCH):
             chosen = order[at:at + BATCH]

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from eventpulse.llm.batches import with_columns_from_text
 from eventpulse.llm.labelled import fold, trained, training_sample
-from eventpulse.llm.quality import sigmoid
+from eventpulse.llm.text_quality import sigmoid
 from eventpulse.llm.word_hashes import WHITE_SPACE, Words, mixed, word_hashes
 
 WINDOW, STEP = 32, 24
@@ -29,6 +29,8 @@ SEPARATORS = WHITE_SPACE + b".,;:!?\"()[]|"
 #: Documents of each label that a model is fitted on at most, and windows of each.
 TRAINING_DOCUMENTS, TRAINING_WINDOWS = 1200, 48
 EPOCHS, BATCH, RATE = 12, 256, 0.01
+#: A few documents are gone through more often, as if they were so many.
+LEAST_DOCUMENTS = 1000
 #: For so many rounds a third of a toxic text's windows is learned from, then fewer.
 FIRST_EPOCHS = 3
 THRESHOLD = 0.7
@@ -154,7 +156,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Model:
     picked = [np.unique(np.linspace(a, b - 1, TRAINING_WINDOWS).astype(int)) for a, b in zip(starts, ends)]
     moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in model.items()}
     step = 0
-    for epoch in range(EPOCHS):
+    for epoch in range(max(EPOCHS, EPOCHS * LEAST_DOCUMENTS // len(texts))):
         vectors = inputs(model, own, runs)
         every = np.concatenate(picked)
         scores = np.zeros(len(rows), np.float32)
