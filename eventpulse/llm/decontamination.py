@@ -24,6 +24,8 @@ from eventpulse.session import work_root
 
 SEED_WORDS = 4
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
+#: A margin that makes any text one passage.
+WHOLE = 1 << 40
 #: Gains and losses of the alignment, in the item's words.
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 #: Share of the best possible score from which a document holds an item.
@@ -50,7 +52,7 @@ def passages(texts: DataFrame, bits: np.ndarray | None, margin: int) -> DataFram
     """``id, start, words, runs`` for the passages of ``texts(id, text)``.
 
     A passage reaches ``margin`` words beyond runs whose slot is in ``bits``;
-    those that overlap are one. Without ``bits`` each text is one passage.
+    those that overlap are one. Without ``bits`` all runs count.
     """
     schema = T.StructType([texts.schema["id"], T.StructField("start", T.LongType()),
                            T.StructField("words", T.ArrayType(T.LongType())), T.StructField("runs", T.ArrayType(T.LongType()))])
@@ -106,7 +108,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, id_col: s
     NULL or empty texts. Rows that repeat an id or item give one result row.
     """
     work_root(documents.sparkSession)
-    items = passages(benchmark.select(F.col(f"`{item_col}`").alias("id"), F.col(f"`{item_text_col}`").alias("text")), None, 0).checkpoint()
+    items = passages(benchmark.select(F.col(f"`{item_col}`").alias("id"), F.col(f"`{item_text_col}`").alias("text")), None, WHOLE).checkpoint()
     margin = items.agg(F.max(F.size("words"))).first()[0] or 0
     seeds = items.select(F.col("id").alias("item_id"), F.explode("runs").alias("run")).distinct()
     bits = slot_bitmap(seeds.select(F.col("run").bitwiseAND(F.lit(BITS - 1)).alias("slot")), "slot")
