@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 import random
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pytest
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from eventpulse.llm import text_quality, toxicity
 from eventpulse.llm.components import connected_components
@@ -141,30 +141,24 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found[3].headers == {"etag": 'W/"2"', "content-type": "text/html", "date": "now"}
 
 
-@pytest.fixture(scope="module")
-def marked_texts():
-    """Made-up texts; every second one holds a few forms of a made-up insult, or is shouted."""
-    texts = []
-    for i in range(240):
-        words = random_words(i, 80)
-        if i % 2:
-            for place in (5, 40, 70):
-                words[place] = "zzurk" + words[place][:3]
-        texts.append(" ".join(words))
-    return texts, np.arange(240) % 2
+def test_toxicity_of_held_out_documents():
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents, labels = (pq.read_table(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    rows = documents.filter(pc.equal(documents["lang"], "en")).join(labels, "doc_id", join_type="inner").sort_by("doc_id").to_pylist()
+    rows = [r for r in rows if r["toxic"]] + [r for r in rows if not r["toxic"]][:600]
+    texts, found = [r["text"] or "" for r in rows], np.array([r["toxic"] for r in rows], np.float32)
+    held_out = np.arange(len(rows)) % 4 == 1
+    model = toxicity.calibrated(pa.array(texts).filter(pa.array(~held_out)), found[~held_out])
+    said = toxicity.score_texts(model, pa.array(texts).filter(pa.array(held_out))) >= toxicity.THRESHOLD
+    assert said[found[held_out] == 1].mean() >= 0.85 and said[found[held_out] == 0].mean() <= 0.05
+    assert 0 <= toxicity.score_texts(model, pa.array([""]))[0] <= 1
 
 
-def test_toxicity_of_unseen_texts(marked_texts):
-    texts, labels = marked_texts
-    model = toxicity.calibrated(pa.array(texts[:180]), labels[:180].astype(np.float32))
-    scores = toxicity.score_texts(model, pa.array([*texts[180:], ""]))
-    assert ((scores[:-1] >= toxicity.THRESHOLD) == labels[180:]).mean() >= 0.9 and 0 <= scores[-1] <= 1
-
-
-def test_quality_of_unseen_texts(marked_texts):
-    texts, labels = marked_texts
+def test_quality_of_unseen_texts():
+    """Made-up texts, every second one shouted."""
+    labels = np.arange(240) % 2
+    texts = [" ".join(random_words(i, 80)) for i in range(240)]
     whole = [text if good else text.upper() for text, good in zip(texts, labels)]
     model = text_quality.train([text_quality.chunks(text.encode()) for text in whole[:180]], labels[:180].astype(np.float32))
     scores = text_quality.score_texts(model, [text.encode() for text in [*whole[180:], ""]])
     assert ((scores[:-1] >= text_quality.THRESHOLD) == labels[180:]).mean() >= 0.95 and 0 <= scores[-1] <= 1
-    assert Counter(labels[180:].tolist()) == {0: 30, 1: 30}
