@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # space separators.
 WS_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
-_INTEGER = r"^[+-]?[0-9]+\z"
+INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
@@ -63,7 +63,7 @@ def parse_int(c: Column | str, type_name: str = "int", stripped: bool = False) -
     The cast only sees text the pattern accepted: a failing cast is far more
     expensive than the pattern test."""
     s = col(c) if stripped else strip_ws(c)
-    return F.when(F.coalesce(s.rlike(_INTEGER), F.lit(False)), s.try_cast(type_name))
+    return F.when(F.coalesce(s.rlike(INTEGER), F.lit(False)), s.try_cast(type_name))
 
 
 def parse_finite_double(c: Column | str) -> Column:
@@ -94,8 +94,8 @@ def truncate_int(c: Column | str) -> Column:
 
 
 def int_div(a: Column, b: Column) -> Column:
-    """Floor division of non-negative longs, exact below 2**53."""
-    return ((a - a % b) / b).cast("long")
+    """Floor division of non-negative longs; NULL when ``b`` is 0."""
+    return F.call_function("div", a, F.nullif(b, F.lit(0)))
 
 
 def round_half_away(total: Column, n: Column, places: int = 0) -> Column:

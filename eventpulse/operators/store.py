@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventpulse.functions.text import parse_int
+from eventpulse.functions.text import INTEGER, parse_int, strip_ws
 from eventpulse.operators.summary import stability_class
 from eventpulse.sources import keyed
 from eventpulse.sources.schema import GRAINS, SERVED_SCHEMA, SUMMARY_MAP_TYPE
@@ -84,12 +84,13 @@ def audit(served: DataFrame, max_categories: int = 10) -> DataFrame:
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Requests with their outcome-relevant parts: ``grain`` (the lower-cased,
     untrimmed period if it names a grain) and ``date_key`` (the date as an
-    integer after trimming)."""
+    integer after trimming). An integer that no stored date can equal is 0."""
     grain = F.lower(F.col("period"))
+    is_integer = F.coalesce(strip_ws("date").rlike(INTEGER), F.lit(False))
     return requests.select(
         "*",
         F.when(grain.isin(*GRAINS), grain).alias("_grain"),
-        parse_int("date").alias("_date"))
+        F.when(is_integer, F.coalesce(parse_int("date"), F.lit(0))).alias("_date"))
 
 
 def match_requests(requests: DataFrame, served: DataFrame) -> DataFrame:

@@ -94,10 +94,10 @@ def request_load_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_hourly_load(requests: DataFrame, horizon_hours: int = 168,
-                         history_weeks: int = 8) -> DataFrame:
+                         history_weeks: int | None = None) -> DataFrame:
     """Expected requests for each hour of the ``horizon_hours`` after the last
-    request: the seasonal (weekday, hour) mean over the last
-    ``history_weeks`` weeks, counting hours without requests as zero.
+    request: the seasonal (weekday, hour) mean over the whole history, or the
+    last ``history_weeks`` weeks, counting hours without requests as zero.
 
     Counts are aggregated per hour first; the calendar of past and future
     hours is generated from the observed time span only, so its size depends
@@ -105,8 +105,8 @@ def forecast_hourly_load(requests: DataFrame, horizon_hours: int = 168,
     secs = F.unix_seconds(F.col("received_at"))
     hourly = (requests.select((F.floor(secs / 3600)).cast("long").alias("h"))
               .groupBy("h").agg(F.count(F.lit(1)).alias("n")))
-    last = hourly.agg(F.max("h").alias("last"))
-    window_start = F.col("last") - F.lit(history_weeks * 168) + 1
+    last = hourly.agg(F.max("h").alias("last"), F.min("h").alias("first"))
+    window_start = F.col("last") - F.lit(history_weeks * 168) + 1 if history_weeks else F.col("first")
     past = (last.select(F.explode(F.sequence(window_start, F.col("last"))).alias("h"))
             .join(hourly, "h", "left").fillna(0, ["n"]))
     slot = ((F.floor(F.col("h") / 24) + 3) % 7 * 24 + F.col("h") % 24).cast("int")
@@ -121,7 +121,7 @@ def forecast_hourly_load(requests: DataFrame, horizon_hours: int = 168,
 
 
 def request_load_forecast(spark: SparkSession, data_dir: str, horizon_hours: int = 168,
-                          history_weeks: int = 8) -> DataFrame:
+                          history_weeks: int | None = None) -> DataFrame:
     """Expected lookup requests per hour for the week after the last request,
-    from the seasonal weekday-hour pattern of the recent weeks."""
+    from the seasonal weekday-hour pattern of all past requests."""
     return forecast_hourly_load(read_requests(spark, data_dir), horizon_hours, history_weeks)

@@ -3,10 +3,13 @@ Stored summaries here are made up for the test."""
 
 from __future__ import annotations
 
+import pytest
+
 import json
 
 from pyspark.sql import functions as F
 
+from eventpulse.sources import keyed
 from eventpulse.operators import store
 from eventpulse.sources.schema import SERVED_SCHEMA
 
@@ -86,24 +89,32 @@ def test_lookup_answers_and_outcomes(spark):
                       ("1970-01-04", "bad_date"): 1, ("1970-01-04", "no_row"): 2}
 
 
-def test_rerun_with_the_same_staging_completes_an_interrupted_swap(spark, tmp_path):
+def test_next_upsert_completes_an_interrupted_swap(spark, tmp_path, monkeypatch):
+    """A stop after a partition is deleted and before its rows are back loses
+    nothing, though the next upsert has other rows and the same staging folder."""
     import shutil
     old = served(spark, [
         ("daily", "A", 20170101, {"x:y": entry(1, 1.0, 1.0), "event_count": {"total": 1.0}}),
         ("daily", "B", 20170102, {"p:q": entry(2, 1.0, 1.0), "event_count": {"total": 2.0}}),
     ])
-    new = served(spark, [
-        ("daily", "B", 20170102, {"p:q": entry(5, 2.0, 2.0), "event_count": {"total": 5.0}}),
-    ]).drop("written_at")
+    changed, other = (served(spark, [
+        ("daily", country, 20170102, {"p:q": entry(5, 2.0, 2.0), "event_count": {"total": 5.0}}),
+    ]).drop("written_at") for country in ("B", "C"))
     target = store.SummaryStore(spark, str(tmp_path / "store")).initialize(old)
-    staging = str(tmp_path / "staging")
-    target.upsert(new, staging)
-    want = {(r.country, r.date): dict(r.events) for r in target.read().collect()}
-    # Lose the swapped partition, as a stop in the middle of the swap would.
+    note = keyed.note_swap
+
+    def stopped(spark, path, merged):
+        if merged is None:
+            raise KeyboardInterrupt
+        note(spark, path, merged)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(keyed, "note_swap", stopped)
+        target.upsert(changed, str(tmp_path / "staging"))
     shutil.rmtree(tmp_path / "store" / "grain=daily" / "year=2017")
-    target.upsert(new, staging)
-    got = {(r.country, r.date): dict(r.events) for r in target.read().collect()}
-    assert got == want and set(got) == {("A", 20170101), ("B", 20170102)}
+    target.upsert(other, str(tmp_path / "staging"))
+    totals = {r.country: r.events["event_count"]["total"] for r in target.read().collect()}
+    assert totals == {"A": 1.0, "B": 5.0, "C": 5.0}
 
 
 def test_point_lookup_reads_one_partition(spark, tmp_path):
