@@ -66,7 +66,8 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
     shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
     shared = members.join(shared, "bucket").checkpoint()
     pairs = shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    components = _link(pairs, pairs.select("a", "b").limit(0), compare, evidence, agree)
+    none = shared.where("false").select("id", F.col("id").alias("component"))
+    components = _link(pairs, none, compare, evidence, agree)
     met, reach = 0, WIDENING
     while True:
         labelled = (shared.where(F.col("size") > max(met, 2)).join(components, "id", "left")
@@ -82,23 +83,24 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
             "bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
         pairs = (left.join(others, "bucket").where("component <> other_component")
                  .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
-        components = _link(pairs, components.toDF("b", "a"), compare, evidence, agree)
+        components = _link(pairs, components, compare, evidence, agree)
         met, reach = reach, reach * WIDENING
 
 
-def _link(pairs: DataFrame, links: DataFrame, compare: Callable[[DataFrame], DataFrame],
+def _link(pairs: DataFrame, components: DataFrame, compare: Callable[[DataFrame], DataFrame],
           evidence: Callable[[DataFrame], DataFrame], agree: Callable[[Column, Column], Column]) -> DataFrame:
-    """Components of ``links`` and of those ``pairs`` that agree."""
+    """``components`` with those joined that have ``pairs`` that agree."""
     nearest = Window.partitionBy("b").orderBy("distance", "a")
     pairs = compare(pairs.distinct()).withColumn("place", F.row_number().over(nearest)).checkpoint()
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     known = evidence(ids).checkpoint()
-    components, tried = connected_components(links).checkpoint(), 1
+    tried = 1
     while not pairs.isEmpty():
         confirmed = (pairs.where(F.col("place") <= tried)
                      .join(known.toDF("a", "evidence_a"), "a").join(known.toDF("b", "evidence_b"), "b")
                      .where(agree(F.col("evidence_a"), F.col("evidence_b"))).select("a", "b").checkpoint())
-        components = connected_components(components.toDF("b", "a").unionByName(confirmed)).checkpoint()
+        if not confirmed.isEmpty():
+            components = connected_components(components.toDF("b", "a").unionByName(confirmed)).checkpoint()
         pairs = (pairs.where(F.col("place") > tried)
                  .join(components.toDF("a", "component_a"), "a", "left").join(components.toDF("b", "component_b"), "b", "left")
                  .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
