@@ -9,6 +9,8 @@ any cast, which keeps the per-row cost low on wide scans.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-# Exact decimal type for measures kept to two places; values of 10**16 or more
-# do not fit and count as unparsable.
+# Exact decimal type for rounding measures to two places. Larger values go
+# through a double, which has no such places at their size.
 CENTS_DECIMAL = "decimal(18,2)"
+# Doubles hold every whole number below this.
+EXACT_WHOLE = 2 ** 53
 
 
 def col(c: Column | str) -> Column:
@@ -75,13 +79,18 @@ def parse_finite_double(c: Column | str) -> Column:
 
 
 def parse_cents(c: Column | str, stripped: bool = False) -> Column:
-    """Decimal text rounded to two places, halves away from zero, as a long
-    count of hundredths. Exact: the text goes straight to a decimal, never
-    through a binary float, and a value that fits the decimal is finite.
-    NULL unless the text is a decimal number below 10**16 in magnitude."""
+    """Decimal text rounded to two places, halves away from zero, as a whole
+    number of hundredths in a double. NULL unless the text is a finite number.
+
+    The text is rounded as a decimal, so the result is exact below 2**53, and
+    so are sums of such values. Larger ones keep a double's precision and can
+    be summed without overflow; from 1.79e306 on, a value counts as that."""
     s = col(c) if stripped else strip_ws(c)
-    dec = s.try_cast(CENTS_DECIMAL)
-    return F.when(F.coalesce(s.rlike(_DECIMAL), F.lit(False)), (dec * 100).try_cast("long"))
+    cents = (s.try_cast(CENTS_DECIMAL) * 100).try_cast("long").cast("double")
+    most = F.lit(sys.float_info.max)
+    value = parse_finite_double(s)
+    large = F.when(value.isNotNull(), F.greatest(F.least(value * 100, most), -most))
+    return F.when(F.coalesce(s.rlike(_DECIMAL), F.lit(False)), F.coalesce(cents, large))
 
 
 def truncate_int(c: Column | str) -> Column:
@@ -110,6 +119,13 @@ def round_half_away(total: Column, n: Column, places: int = 0) -> Column:
     return scaled / F.lit(10.0 ** places) if places else scaled
 
 
+def mean_of_cents(total: Column, n: Column) -> Column:
+    """Mean of ``n`` values from the sum of their hundredths, rounded to two
+    places, halves away from zero. Exact while the sum is below 2**53."""
+    exact = round_half_away(F.when(F.abs(total) < EXACT_WHOLE, total).cast("long"), n, 2)
+    return F.coalesce(exact, total / F.nullif(n, F.lit(0)) / 100)
+
+
 def cents_to_double(c: Column | str) -> Column:
     return col(c).cast("double") / F.lit(100.0)
 

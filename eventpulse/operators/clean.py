@@ -70,7 +70,7 @@ _MEASURES = ("period", "NumArticles", "GoldsteinScale", "AvgTone")
 
 def parse_measures(df: DataFrame, with_period: bool = True) -> DataFrame:
     """Trim the measures (and the period) once, then parse them once:
-    ``_articles`` (long), ``_score``/``_tone`` (long hundredths) and
+    ``_articles`` (long), ``_score``/``_tone`` (whole hundredths) and
     ``_date`` (int). The trimmed text stays alongside as ``_s_<column>``."""
     columns = [c for c in _MEASURES if with_period or c != "period"]
     trimmed = df.select(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.text import round_half_away
+from eventpulse.functions.text import mean_of_cents
 
 DEFAULT_TOP = 10
 
@@ -37,8 +37,8 @@ def finish_stats(sums: DataFrame) -> DataFrame:
     rounded values, rounded again to two places, halves away from zero."""
     keys = [c for c in sums.columns if c not in ("mentions", "score_sum", "tone_sum", "events")]
     return sums.select(*keys, "mentions",
-                       round_half_away(F.col("score_sum"), F.col("events"), 2).alias("avg_score"),
-                       round_half_away(F.col("tone_sum"), F.col("events"), 2).alias("avg_tone"),
+                       mean_of_cents(F.col("score_sum"), F.col("events")).alias("avg_score"),
+                       mean_of_cents(F.col("tone_sum"), F.col("events")).alias("avg_tone"),
                        "events")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventpulse.functions.text import cents_to_double, round_half_away
+from eventpulse.functions.text import cents_to_double, mean_of_cents
 from eventpulse.operators import clean, summary
 from eventpulse.session import new_work_dir
 from eventpulse.sources.schema import GRAINS
@@ -215,8 +215,8 @@ def country_tone_trend(spark: SparkSession, data_dir: str, days: int = 7) -> Dat
     trailing = Window.partitionBy("country").orderBy("_day").rangeBetween(-(days - 1), 0)
     return dated.select(
         "country", "date", "articles",
-        round_half_away(F.col("_tone"), F.col("_events"), 2).alias("avg_tone"),
+        mean_of_cents(F.col("_tone"), F.col("_events")).alias("avg_tone"),
         F.sum("articles").over(trailing).alias("trailing_articles"),
-        round_half_away(F.sum("_tone").over(trailing), F.sum("_events").over(trailing), 2)
+        mean_of_cents(F.sum("_tone").over(trailing), F.sum("_events").over(trailing))
         .alias("trailing_avg_tone"),
         F.count(F.lit(1)).over(trailing).alias("trailing_days"))

@@ -49,6 +49,15 @@ def test_category_profile_summary(spark):
     }
 
 
+def test_large_scores_are_kept_and_do_not_stop_the_job(spark):
+    base = next(r for r in golden_rows() if r["Actor1Type1Code"] == "GOV")
+    scores = {"US": ["9.9e15"] * 10, "UK": ["1e17", "1e300"], "GM": ["0.01", "12345678901.23"]}
+    rows = [{**base, "ActionGeo_CountryCode": c, "GoldsteinScale": s} for c, all_of in scores.items() for s in all_of]
+    profile = clean.category_profile_rows(events(spark, rows), dims(spark), ["daily"])
+    got = {r.country: (r.events, r.avg_score) for r in summary.category_stats(profile).collect()}
+    assert got == {"United States": (10, 9.9e15), "United Kingdom": (2, 5e299), "Germany": (2, 6172839450.62)}
+
+
 def test_rejection_reasons_name_the_first_failed_rule(spark):
     reasons = clean.rejection_reasons(events(spark, golden_rows()), dims(spark))
     got = [r.reason for r in reasons.collect()]
