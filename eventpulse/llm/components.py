@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventpulse.session import work_root
 
 #: Growth of the number of others that an id is compared with.
-WIDENING = 8
+WIDENING = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -57,9 +57,9 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
     The result is that of comparing all pairs within each bucket, without
     making them: a pair inside one component can change nothing. First, all
     members meet the smallest one of their bucket. Members that then lie in
-    different components meet about 8 others of the bucket, then 64 and so on
+    different components meet about 16 others of the bucket, then 256 and so on
     until the whole bucket has been met. Of the pairs that a meeting gives,
-    each id's nearest is checked first. A large group of copies becomes one
+    each id's nearest is checked first, then those that still divide components. A large group of copies becomes one
     component in the first steps and costs little more than a small one.
     """
     work_root(members.sparkSession)
@@ -92,18 +92,15 @@ def _link(pairs: DataFrame, components: DataFrame, compare: Callable[[DataFrame]
     """``components`` with those joined that have ``pairs`` that agree."""
     nearest = Window.partitionBy("b").orderBy("distance", "a")
     pairs = compare(pairs.distinct()).withColumn("place", F.row_number().over(nearest)).checkpoint()
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    known = evidence(ids).checkpoint()
-    tried = 1
-    while not pairs.isEmpty():
-        confirmed = (pairs.where(F.col("place") <= tried)
-                     .join(known.toDF("a", "evidence_a"), "a").join(known.toDF("b", "evidence_b"), "b")
+    if pairs.isEmpty():
+        return components
+    known = evidence(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()).checkpoint()
+    for turn in ("place = 1", "place > 1"):
+        divided = (pairs.where(turn).join(components.toDF("a", "component_a"), "a", "left")
+                   .join(components.toDF("b", "component_b"), "b", "left")
+                   .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
+        confirmed = (divided.join(known.toDF("a", "evidence_a"), "a").join(known.toDF("b", "evidence_b"), "b")
                      .where(agree(F.col("evidence_a"), F.col("evidence_b"))).select("a", "b").checkpoint())
         if not confirmed.isEmpty():
             components = connected_components(components.toDF("b", "a").unionByName(confirmed)).checkpoint()
-        pairs = (pairs.where(F.col("place") > tried)
-                 .join(components.toDF("a", "component_a"), "a", "left").join(components.toDF("b", "component_b"), "b", "left")
-                 .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
-                 .select("a", "b", "place").checkpoint())
-        tried *= WIDENING
     return components
