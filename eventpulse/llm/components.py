@@ -44,34 +44,43 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots.select(F.col("node").alias("id"), F.col("node").alias("component")))
 
 
-def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
+def link_buckets(members: DataFrame, sketches: DataFrame, distance: Callable[[Column, Column], Column], most: int,
                  evidence: Callable[[DataFrame], DataFrame], agree: Callable[[Column, Column], Column]) -> DataFrame:
     """Components of all ids that share a bucket and agree.
 
-    ``members`` holds ``(bucket, id)``, no row twice. ``compare`` gets pairs ``(a, b)``, a <
-    b, drops those that its sketches rule out and adds a ``distance`` to the
-    rest. ``evidence`` gets ids and returns ``(id, evidence)``; ``agree`` tells
-    from the evidence of two ids whether they are linked. Returns ``(id,
-    component)`` for ids with a link.
+    ``members`` holds ``(bucket, id)``, no row twice, and ``sketches`` ``(id,
+    sketch)`` for each id. A pair is ruled out unless the ``distance`` of its
+    sketches is at most ``most``; the join of a bucket's members tests that
+    itself, so only likely pairs leave it. ``evidence`` gets ids and returns
+    ``(id, evidence)``; ``agree`` tells from the evidence of two ids whether
+    they are linked. Returns ``(id, component)`` for ids with a link.
 
     The result is that of comparing all pairs within each bucket, without
     making them: a pair inside one component can change nothing. First, all
     members meet the smallest one of their bucket. Members that then lie in
     different components meet about 16 others of the bucket, then 256 and so on
     until the whole bucket has been met. Of the pairs that a meeting gives,
-    each id's nearest is checked first, then those that still divide components. A large group of copies becomes one
-    component in the first steps and costs little more than a small one.
+    each id's nearest is checked first, then those that still divide components.
+    A large group of copies becomes one component in the first steps and costs
+    little more than a small one.
     """
     work_root(members.sparkSession)
+
+    def meet(some: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.select("bucket", F.col("id").alias("other"), F.col("sketch").alias("other_sketch"),
+                               F.col("component").alias("other_component"))
+        far = distance(F.col("sketch"), F.col("other_sketch"))
+        return (some.join(others, "bucket").where((F.col("component") != F.col("other_component")) & (far <= most))
+                .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), far.alias("distance")))
+
     shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
-    shared = members.join(shared, "bucket").checkpoint()
-    pairs = shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    none = shared.where("false").select("id", F.col("id").alias("component"))
-    components = _link(pairs, none, compare, evidence, agree)
+    shared = members.join(shared, "bucket").join(sketches, "id").checkpoint()
+    alone = shared.withColumn("component", F.col("id"))
+    components = _link(meet(alone, alone.where("id = first")), alone.where("false").select("id", "component"), evidence, agree)
     met, reach = 0, WIDENING
     while True:
         labelled = (shared.where(F.col("size") > max(met, 2)).join(components, "id", "left")
-                    .select("bucket", "id", "size", F.coalesce("component", "id").alias("component")))
+                    .select("bucket", "id", "size", "sketch", F.coalesce("component", "id").alias("component")))
         divided = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low <> high").select("bucket"))
         # An id's turn is the same in all buckets, so the same pairs recur and are checked once.
@@ -79,19 +88,16 @@ def link_buckets(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
         left = labelled.join(divided, "bucket").withColumn("turn", turn).checkpoint()
         if left.isEmpty():
             return components
-        others = left.where((F.col("turn") >= met) & (F.col("turn") < reach)).select(
-            "bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
-        pairs = (left.join(others, "bucket").where("component <> other_component")
-                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
-        components = _link(pairs, components, compare, evidence, agree)
+        pairs = meet(left, left.where((F.col("turn") >= met) & (F.col("turn") < reach)))
+        components = _link(pairs, components, evidence, agree)
         met, reach = reach, reach * WIDENING
 
 
-def _link(pairs: DataFrame, components: DataFrame, compare: Callable[[DataFrame], DataFrame],
-          evidence: Callable[[DataFrame], DataFrame], agree: Callable[[Column, Column], Column]) -> DataFrame:
+def _link(pairs: DataFrame, components: DataFrame, evidence: Callable[[DataFrame], DataFrame],
+          agree: Callable[[Column, Column], Column]) -> DataFrame:
     """``components`` with those joined that have ``pairs`` that agree."""
     nearest = Window.partitionBy("b").orderBy("distance", "a")
-    pairs = compare(pairs.distinct()).withColumn("place", F.row_number().over(nearest)).checkpoint()
+    pairs = pairs.distinct().withColumn("place", F.row_number().over(nearest)).checkpoint()
     if pairs.isEmpty():
         return components
     known = evidence(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()).checkpoint()

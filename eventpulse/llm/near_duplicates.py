@@ -81,9 +81,9 @@ def most_differing_bits(similarity: float) -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-share)))
 
 
-def differing_bits(a: str, b: str) -> F.Column:
+def differing_bits(a: F.Column, b: F.Column) -> F.Column:
     """Population count of the XOR of two sketches."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
 
 
 def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -106,12 +106,9 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
                     F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).checkpoint())
     limit = most_differing_bits(percent / 100 - SKETCH_MARGIN)
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        of = lambda side: classes.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
-        return (pairs.join(of("a"), "a").join(of("b"), "b")
-                .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                .select("a", "b", differing_bits("sketch_a", "sketch_b").alias("distance"))
-                .where(F.col("distance") <= limit).distinct())
+    def distance(a: F.Column, b: F.Column) -> F.Column:
+        few, many = F.least(a["n_shingles"], b["n_shingles"]), F.greatest(a["n_shingles"], b["n_shingles"])
+        return F.when(few * 100 >= many * percent, differing_bits(a["sketch"], b["sketch"]))
 
     def agree(a: F.Column, b: F.Column) -> F.Column:
         both = F.size(F.array_intersect(a, b))
@@ -119,7 +116,8 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
 
     members = classes.select("id", F.posexplode("bands").alias("band", "key")).select(
         F.xxhash64("band", "key").alias("bucket"), "id")
-    components = link_buckets(members, compare, lambda ids: shingle_sets(rows, ids, size), agree)
+    sketches = classes.select("id", F.struct("n_shingles", "sketch").alias("sketch"))
+    components = link_buckets(members, sketches, distance, limit, lambda ids: shingle_sets(rows, ids, size), agree)
     named = (classes.join(components, "id", "left")
              .select("set_key", F.coalesce("component", "id").alias("component_id")))
     return (sketched.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
