@@ -88,11 +88,24 @@ def test_near_duplicates_equal_those_of_all_pairs(spark):
 
 def test_first_occurrence_of_a_line_stays(spark):
     long = " ".join(random_words(3, 60))
-    edited = long.replace(long.split()[30], long.split()[30][:-1] + "k", 1)
     rows = [(1, f"Alone.\n{long}", "x"), (2, f"{long.upper()}\nkept here", "y"), (3, None, "z"), (4, "", None), (5, "alone", "w")]
     found = {r.doc_id: (r.text, r.lines_removed) for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string, row string")).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("kept here", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1)}
-    assert edited != long
+
+
+def test_edited_lines_are_found(spark):
+    """Made-up lines of 3 to 80 words, each with a copy in which words are changed, up to a tenth of its characters."""
+    draw, rows = random.Random(4), []
+    for i in range(120):
+        words = random_words(100 + i, 3 + i * 77 // 119)
+        copy, left = list(words), len(" ".join(words)) // 10
+        for place in draw.sample(range(len(words)), len(words)):
+            changed = min(left, len(words[place]))
+            copy[place] = "k" * changed + words[place][changed:]
+            left -= changed
+        rows += [(i, " ".join(words)), (1000 + i, " ".join(copy))]
+    found = {r.doc_id: r.lines_removed for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(found[i] for i in range(120)) and sum(found[1000 + i] for i in range(120)) >= 114
 
 
 def test_edited_benchmark_items_are_found(spark):
