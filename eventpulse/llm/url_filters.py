@@ -69,8 +69,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
     """Rules ``(rule_id, tokens, key_token, confidence, support)`` that point to
     unwanted URLs, from rows ``(tokens, unwanted)``.
 
-    A longer rule is left out when a part of it is as confident. No labelled
-    rows give no rules.
+    No labelled rows give no rules.
     """
     items = F.when(F.col("unwanted"), F.array_append("tokens", F.lit(UNWANTED))).otherwise(F.col("tokens"))
     baskets = labelled.where("tokens is not null and size(tokens) > 0").select(items.alias("items"))
