@@ -2,8 +2,9 @@
 
 Runs of four words that an item shares with a document are seeds. A bitmap of
 the items' runs, of fixed size, cuts each document down to the passages around
-possible seeds. An item's rarer seeds then pick its passages, and local
-alignment of the two word sequences (Smith and Waterman) scores each pair.
+possible seeds. Each passage and item that share a seed are a pair. If enough of
+the item's words are in the passage, local alignment of the two word sequences
+(Smith and Waterman) scores it.
 """
 
 from __future__ import annotations
@@ -115,12 +116,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, id_col: s
     near = passages(documents.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")), bits, margin)
     near = near.withColumn("passage", F.xxhash64("id", "start", "words")).checkpoint()
     found = near.select("passage", F.explode("runs").alias("run"))
-    common = found.join(seeds.select("run").distinct(), "run").groupBy("run").agg(F.count("*").alias("uses"))
-    # Half of an item's seeds that occur are at or below their median use, however often the item leaked.
-    used = seeds.join(common, "run")
-    usual = used.groupBy("item_id").agg(F.percentile("uses", F.lit(0.5)).alias("usual"))
-    rare = used.join(usual, "item_id").where("uses <= usual").select("item_id", "run")
-    pairs = (found.join(rare, "run").select("passage", "item_id").distinct()
+    pairs = (found.join(seeds, "run").select("passage", "item_id").distinct()
              .join(near.select("passage", "id", "start", "words"), "passage")
              .join(items.select(F.col("id").alias("item_id"), F.col("words").alias("item_words")), "item_id"))
     schema = T.StructType([near.schema["id"], T.StructField("item_id", items.schema["id"].dataType),
@@ -128,13 +124,15 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, id_col: s
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = [alignment(item.values.to_numpy(), words.values.to_numpy()) for item, words in zip(batch.column(4), batch.column(3))]
+            both = [(item.values.to_numpy(), words.values.to_numpy()) for item, words in zip(batch.column(4), batch.column(3))]
+            # The score is at most the share of the item's words that the passage has.
+            scored = [alignment(item, words) if np.isin(item, words).mean() >= least_score else (0.0, 0) for item, words in both]
             ends = [start.as_py() + end for start, (_, end) in zip(batch.column(2), scored)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([s for s, _ in scored], pa.float64()),
                                               pa.array(ends, pa.int64())], schema.fieldNames())
 
     scored = pairs.select("id", "item_id", "start", "words", "item_words").mapInArrow(align, schema)
-    return (scored.where(F.col("score") >= least_score).groupBy("id", "item_id")
+    return (scored.where((F.col("score") >= least_score) & (F.col("score") > 0)).groupBy("id", "item_id")
             .agg(F.max("score").alias("score"), F.max_by("end_word", "score").alias("end_word")))
 
 

@@ -119,6 +119,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert contaminated_documents(documents, benchmark.limit(0)).count() == 0
 
 
+def test_edited_items_are_found_beside_exact_copies(spark):
+    item = random_words(5, 40)
+    edited = [word if i % 6 else "changed" for i, word in enumerate(item)]
+    rows = [(i, " ".join(item)) for i in range(5)] + [(5, " ".join(random_words(6, 50) + edited))]
+    benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    found = {r.id: r.score for r in contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert set(found) == set(range(6)) and found[5] < 1
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = draw.integers(-3, 4, (300, 5)) / 2
