@@ -17,13 +17,13 @@ def bitmap_slot(key: Column | str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BITS))
 
 
-def slot_bitmap(table: DataFrame, slot: str) -> np.ndarray:
-    """The slots that occur in a column, as bits. Keys may share a slot, so
-    what passes the bitmap still has to be joined."""
+def slot_bitmap(table: DataFrame, slot: str, size: int = BITS) -> np.ndarray:
+    """The slots below ``size`` that occur in a column, as bits. Keys may share a
+    slot, so what passes the bitmap still has to be joined."""
     number = F.col(slot) + 1  # Spark's rows of bits begin at 1
     rows = (table.groupBy(F.bitmap_bucket_number(number).alias("row"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect())
-    bits = np.zeros((BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
+    bits = np.zeros((size // ROW_BITS, ROW_BITS // 8), np.uint8)
     for row in rows:
         bits[row["row"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()

@@ -38,10 +38,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def byte_values(separators: bytes) -> np.ndarray:
-    """A random value for each byte, A-Z as a-z; 0 for separators."""
+def byte_values(separators: bytes, fold_case: bool = True) -> np.ndarray:
+    """A random value for each byte, A-Z as a-z if folded; 0 for separators."""
     values = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
-    values[65:91] = values[97:123]
+    if fold_case:
+        values[65:91] = values[97:123]
     values[list(separators)] = 0
     return values
 
@@ -69,14 +70,14 @@ def _block(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return begin, end, mixed((sums[end] - sums[begin]) * down[begin])
 
 
-def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
+def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = True) -> Words:
     """Words of texts without NULLs: runs of bytes that are no separators, A-Z
-    taken as a-z."""
+    taken as a-z unless told otherwise."""
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    table, at, begins, ends, hashes = byte_values(separators), 0, [], [], []
+    table, at, begins, ends, hashes = byte_values(separators, fold_case), 0, [], [], []
     while at < len(data):
         end = min(at + BLOCK_BYTES, len(data))
         values = table[data[at:end]]
