@@ -5,9 +5,10 @@ Edges that follow each other and have the same least run of a few words inside
 form a path, so equal edges always lie in paths with equal keys. Keys that occur in one
 document only are dropped first. A key with a single path has no branch: all
 edges of the path stand in the same documents, so that the path is compacted to one
-row and joined as such. Only where paths branch, as at the ends of a copied
-passage, are edges joined one by one. Every passage found is checked against the
-words at its place in the text before it is removed.
+row and joined as such. Paths that branch, as at the ends of a copied passage,
+are taken apart into edges once each, however many documents have them. Every
+passage found is checked against the words at its place in the text before it
+is removed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +34,6 @@ WINDOW, KEY_WORDS = 13, 5
 #: that, more rows pass that have no partner; the joins still decide.
 BITS_FOR_KEY, MOST_BITS = 16, 1 << 28
 
-ROWS = "key long, mark long, doc long, place long"
-
 
 def _joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """Hashes of runs from those of their first words and of their last ``size`` words."""
@@ -119,54 +118,71 @@ def shared_keys(texts: DataFrame, window: int) -> DataFrame:
     return found.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("key")
 
 
-def keys_bitmap(keys: DataFrame) -> np.ndarray:
-    """The low bits of all keys as a bitmap."""
-    path = new_work_dir(keys.sparkSession, "passage_keys")
-    keys.write.parquet(path)
-    keys = keys.sparkSession.read.parquet(path)
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """The table from a copy in the shared folder, so that it is computed once."""
+    path = new_work_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def keys_bitmap(table: DataFrame, key: Column) -> np.ndarray:
+    """The low bits of a column's values as a bitmap."""
+    keys = _written(table.select(key.alias("key")), "passage_keys")
     size = min(MOST_BITS, max(1 << 15, 1 << (BITS_FOR_KEY * keys.count()).bit_length()))
     return slot_bitmap(keys.select(F.col("key").bitwiseAND(F.lit(size - 1)).alias("slot")), "slot", size)
 
 
-def occurrences(texts: DataFrame, window: int, wanted: np.ndarray, whole: bool) -> DataFrame:
-    """``key, mark, doc, place`` of the paths whose keys are in a bitmap, as a
-    written table. Unless ``whole``, each edge of them is a row, and its own key.
-    A place is the number of the first word and that of edges."""
+def occurrences(texts: DataFrame, window: int, wanted: np.ndarray) -> DataFrame:
+    """``key, mark, doc, place`` of the paths whose keys are in a bitmap. A place
+    is the number of the first word and that of edges."""
     last = np.uint64(len(wanted) * 8 - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, paths in _slices(batches, window):
             near = in_bitmap(wanted, (paths.keys & last).astype(np.int64))
-            start, count, keys = paths.start[near], paths.count[near], paths.keys[near]
-            if not whole:
-                start = np.arange(count.sum()) + np.repeat(start - (np.cumsum(count) - count), count)
-                count = np.ones(len(start), np.int64)
-                keys = paths.edges[start]
+            start, count = paths.start[near], paths.count[near]
             text = np.searchsorted(paths.first, start, "right") - 1
-            yield pa.RecordBatch.from_arrays(_longs(keys, paths.marks(start, count), ids[text], (start - paths.first[text]) * 16 + count),
+            yield pa.RecordBatch.from_arrays(_longs(paths.keys[near], paths.marks(start, count), ids[text], (start - paths.first[text]) * 16 + count),
                                              ["key", "mark", "doc", "place"])
 
-    path = new_work_dir(texts.sparkSession, "passages")
-    texts.mapInArrow(run, ROWS).write.parquet(path)
-    return texts.sparkSession.read.parquet(path)
+    return _written(texts.mapInArrow(run, "key long, mark long, doc long, place long"), "passages")
 
 
-def repeated_places(texts: DataFrame, window: int) -> DataFrame:
-    """``doc, place, mark`` of all runs of edges that stand in a smaller document too."""
-    paths = occurrences(texts, window, keys_bitmap(shared_keys(texts, window)), whole=True)
-    distinct = paths.groupBy("key", "mark").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
-    branching = distinct.groupBy("key").agg(F.count("*").alias("paths")).where("paths > 1").select("key")
-    folder = new_work_dir(texts.sparkSession, "branching_keys")
-    branching.write.parquet(folder)
-    branching = texts.sparkSession.read.parquet(folder)
-    edges = occurrences(texts, window, keys_bitmap(branching), whole=False)
-    single = distinct.where("least < most").join(branching, "key", "left_anti")
-    several = edges.groupBy("key", "mark").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most")
+def single_edges(texts: DataFrame, window: int, wanted: np.ndarray) -> DataFrame:
+    """``key, edge, doc, mark, bit`` for each edge of the paths whose mark and
+    document are in a bitmap; the bit tells the edge's place in its path."""
+    last = np.uint64(len(wanted) * 8 - 1)
 
-    def later(rows: DataFrame, first: DataFrame) -> DataFrame:
-        return rows.join(first.select("key", "mark", "least"), ["key", "mark"]).where("doc > least").select("doc", "place", "mark")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, paths in _slices(batches, window):
+            docs = ids[np.searchsorted(paths.first, paths.start, "right") - 1]
+            marks = paths.marks(paths.start, paths.count)
+            near = np.flatnonzero(in_bitmap(wanted, ((marks ^ docs.view(np.uint64)) & last).astype(np.int64)))
+            count = paths.count[near]
+            place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            near = np.repeat(near, count)
+            yield pa.RecordBatch.from_arrays(_longs(paths.keys[near], paths.edges[paths.start[near] + place], docs[near], marks[near], 1 << place),
+                                             ["key", "edge", "doc", "mark", "bit"])
+
+    return _written(texts.mapInArrow(run, "key long, edge long, doc long, mark long, bit long"), "edges")
 
-    return later(paths, single).unionByName(later(edges, several))
+
+def repeated_places(texts: DataFrame, window: int) -> DataFrame:
+    """``doc, place, mark, gone``: the paths with edges that stand in a smaller
+    document too, and these edges as bits."""
+    paths = occurrences(texts, window, keys_bitmap(shared_keys(texts, window), F.col("key")))
+    distinct = _written(paths.groupBy("key", "mark").agg(F.min("doc").alias("least"), F.max("doc").alias("most")), "paths")
+    branching = distinct.groupBy("key").agg(F.count("*").alias("paths")).where("paths > 1").select("key")
+    straight = distinct.join(branching, "key", "left_anti").where("least < most").select(
+        "key", "mark", F.array(F.struct(F.lit(-1).cast("long").alias("bit"), "least")).alias("first"))
+    # Each path that branches off is taken apart once, in the first document that has it.
+    edges = single_edges(texts, window, keys_bitmap(distinct.join(branching, "key", "left_semi"), F.col("mark").bitwiseXOR(F.col("least"))))
+    least = edges.groupBy("key", "edge").agg(F.min("doc").alias("least"))
+    apart = edges.join(least, ["key", "edge"]).groupBy("key", "mark").agg(F.collect_set(F.struct("bit", "least")).alias("first"))
+    earlier = F.filter("first", lambda edge: edge["least"] < F.col("doc"))
+    return (paths.join(straight.unionByName(apart), ["key", "mark"])
+            .select("doc", "place", "mark", F.aggregate(earlier, F.lit(0).cast("long"), lambda bits, edge: bits.bitwiseOR(edge["bit"])).alias("gone"))
+            .where("gone <> 0"))
 
 
 def without_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
@@ -184,45 +200,41 @@ def without_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text
     """
     if not 2 <= window < 16:
         raise ValueError("a window has 2 to 15 words")
-    spark = documents.sparkSession
     texts = documents.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    path = new_work_dir(spark, "repeated_passages")
-    (repeated_places(texts.where("id is not null"), window).groupBy("doc")
-     .agg(F.collect_list("place").alias("places"), F.collect_list("mark").alias("marks")).write.parquet(path))
+    found = _written(repeated_places(texts.where("id is not null"), window).groupBy(F.col("doc").alias("id"))
+                     .agg(F.collect_list(F.struct("place", "mark", "gone")).alias("places")), "repeated_passages")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(slices_by_bytes(whole, 1) for whole in batches):
-            sizes, removed, kept = [], [], []
-            for at, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
-                words = text.split()
-                places = batch.column(2)[at].values
-                if places is not None and len(places):
-                    left = _kept(batch.column(1).slice(at, 1), places.to_numpy(), batch.column(3)[at].values.to_numpy(), window)
-                    remaining = list(compress(words, left))
-                else:
-                    remaining = words
-                sizes.append(len(words))
-                removed.append(len(words) - len(remaining))
-                kept.append(finish(remaining))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept)],
+            first, stays = _kept_words(batch.column(1), batch.column(2), window)
+            kept = [finish(list(compress(text.split(), stays[start:end])))
+                    for text, start, end in zip(batch.column(1).cast(pa.binary()).to_pylist(), first, first[1:])]
+            before = np.concatenate([[0], np.cumsum(~stays)])[first]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *_longs(np.diff(first), np.diff(before)), pa.array(kept)],
                                              ["id", "n_words", "n_removed", result.name])
 
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), result])
-    found = spark.read.parquet(path).withColumnRenamed("doc", "id")
-    return texts.join(found, "id", "left").select("id", "text", "places", "marks").mapInArrow(run, schema)
-
-
-def _kept(text: pa.Array, places: np.ndarray, marks: np.ndarray, window: int) -> np.ndarray:
-    """Which words of a text stay. A place counts only if its words have the mark."""
-    paths = Paths(word_hashes(text, fold_case=False), window)
-    start, count = places // 16, places % 16
-    there = start + count <= len(paths.edges)
-    start, count, marks = start[there], count[there], marks[there]
-    same = paths.marks(start, count).view(np.int64) == marks
-    change = np.zeros(paths.first[-1] + 1, np.int64)
-    np.add.at(change, start[same], 1)
-    np.add.at(change, (start + count + window - 1)[same], -1)
-    return np.cumsum(change[:-1]) == 0
+    return texts.join(found, "id", "left").select("id", "text", "places").mapInArrow(run, schema)
+
+
+def _kept_words(texts: pa.Array, places: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each text's first word, and which words stay. A place counts
+    only if its words have the mark."""
+    words = word_hashes(texts, fold_case=False)
+    text = np.repeat(np.arange(len(texts)), places.value_lengths().fill_null(0).to_numpy())
+    change = np.zeros(words.first[-1] + 1, np.int64)
+    if len(text):
+        paths = Paths(words, window)
+        place, marks, gone = (part.to_numpy() for part in places.flatten().flatten())
+        start, count = words.first[text] + place // 16, place % 16
+        there = np.flatnonzero(start + count + window - 1 <= words.first[text + 1])
+        there = there[paths.marks(start[there], count[there]).view(np.int64) == marks[there]]
+        start, count, gone = start[there], count[there], gone[there]
+        for offset in range(window):
+            edges = start[(count > offset) & (gone >> offset & 1 == 1)] + offset
+            np.add.at(change, edges, 1)
+            np.add.at(change, edges + window, -1)
+    return words.first, np.cumsum(change[:-1]) == 0
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
