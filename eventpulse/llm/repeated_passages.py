@@ -14,7 +14,7 @@ is removed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, compress
 
 import numpy as np
@@ -32,7 +32,7 @@ from eventpulse.session import new_work_dir
 WINDOW, KEY_WORDS = 13, 5
 #: Bits of a bitmap for each key in it, and the most in all (32 megabytes). Beyond
 #: that, more rows pass that have no partner; the joins still decide.
-BITS_FOR_KEY, MOST_BITS = 16, 1 << 28
+BITS_FOR_KEY, MOST_BITS = 32, 1 << 28
 
 
 def _joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -173,14 +173,13 @@ def repeated_places(texts: DataFrame, window: int) -> DataFrame:
     paths = occurrences(texts, window, keys_bitmap(shared_keys(texts, window), F.col("key")))
     distinct = _written(paths.groupBy("key", "mark").agg(F.min("doc").alias("least"), F.max("doc").alias("most")), "paths")
     branching = distinct.groupBy("key").agg(F.count("*").alias("paths")).where("paths > 1").select("key")
-    straight = distinct.join(branching, "key", "left_anti").where("least < most").select(
-        "key", "mark", F.array(F.struct(F.lit(-1).cast("long").alias("bit"), "least")).alias("first"))
+    whole = distinct.where("least < most").select("key", "mark", F.array(F.struct(F.lit(-1).cast("long").alias("bit"), "least")).alias("first"))
     # Each path that branches off is taken apart once, in the first document that has it.
     edges = single_edges(texts, window, keys_bitmap(distinct.join(branching, "key", "left_semi"), F.col("mark").bitwiseXOR(F.col("least"))))
-    least = edges.groupBy("key", "edge").agg(F.min("doc").alias("least"))
-    apart = edges.join(least, ["key", "edge"]).groupBy("key", "mark").agg(F.collect_set(F.struct("bit", "least")).alias("first"))
+    least = edges.groupBy("key", "edge").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").drop("most")
+    apart = edges.drop("doc").join(least, ["key", "edge"]).groupBy("key", "mark").agg(F.collect_set(F.struct("bit", "least")).alias("first"))
     earlier = F.filter("first", lambda edge: edge["least"] < F.col("doc"))
-    return (paths.join(straight.unionByName(apart), ["key", "mark"])
+    return (paths.join(whole.unionByName(apart), ["key", "mark"])
             .select("doc", "place", "mark", F.aggregate(earlier, F.lit(0).cast("long"), lambda bits, edge: bits.bitwiseOR(edge["bit"])).alias("gone"))
             .where("gone <> 0"))
 
@@ -204,7 +203,23 @@ def without_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text
     found = _written(repeated_places(texts.where("id is not null"), window).groupBy(F.col("doc").alias("id"))
                      .agg(F.collect_list(F.struct("place", "mark", "gone")).alias("places")), "repeated_passages")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    wanted = keys_bitmap(found, F.col("id"))
+
+    def chosen(batch: pa.RecordBatch) -> np.ndarray:
+        """Rows that may have repeated passages."""
+        ids = batch.column(0)
+        return in_bitmap(wanted, ids.fill_null(0).to_numpy() & (len(wanted) * 8 - 1)) & ids.is_valid().to_numpy(zero_copy_only=False)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(chosen(batch)))
+
+    def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.filter(pa.array(~chosen(batch)))
+            yield from run([rows.append_column("places", pa.nulls(len(rows), places_type))])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(slices_by_bytes(whole, 1) for whole in batches):
             first, stays = _kept_words(batch.column(1), batch.column(2), window)
             kept = [finish(list(compress(text.split(), stays[start:end])))
@@ -213,8 +228,11 @@ def without_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([batch.column(0), *_longs(np.diff(first), np.diff(before)), pa.array(kept)],
                                              ["id", "n_words", "n_removed", result.name])
 
+    places_type = pa.list_(pa.struct([("place", pa.int64()), ("mark", pa.int64()), ("gone", pa.int64())]))
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), result])
-    return texts.join(found, "id", "left").select("id", "text", "places").mapInArrow(run, schema)
+    # Only texts with repeated passages are shuffled.
+    return texts.mapInArrow(far, schema).unionByName(
+        texts.mapInArrow(near, texts.schema).join(found, "id", "left").select("id", "text", "places").mapInArrow(run, schema))
 
 
 def _kept_words(texts: pa.Array, places: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
