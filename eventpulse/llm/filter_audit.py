@@ -34,6 +34,8 @@ COPY = 1 << FILTERS.index("E")
 
 #: Text in a range, so in a trie, and texts looked at for each boundary.
 RANGE_BYTES, SAMPLES = 16 << 20, 16
+#: Boundaries found by one task.
+SORTED_TOGETHER = 256
 
 
 class TextTrie:
@@ -103,7 +105,9 @@ def text_boundaries(texts: DataFrame, ranges: int, rows: int) -> list[bytes]:
                 before = text
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["prefix"])
 
-    return sorted({bytes(row[0]) for row in sample.select("text").sort("text").mapInArrow(prefixes, "prefix binary").collect()})
+    # Spark shows the driver some texts for each partition it sorts into, so these are few.
+    ordered = sample.select("text").repartitionByRange(ranges // SORTED_TOGETHER + 1, "text").sortWithinPartitions("text")
+    return sorted({bytes(row[0]) for row in ordered.mapInArrow(prefixes, "prefix binary").collect()})
 
 
 def filter_failures(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_col: str = "source") -> DataFrame:
