@@ -116,11 +116,11 @@ def keep_if(condition: Column, row: Column) -> Column:
 
 def category_profile_rows(events: DataFrame, dims: Dimensions,
                           grains: Sequence[str] = ("daily",),
-                          with_event_id: bool = False) -> DataFrame:
+                          with_event_id: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """Kept, decoded events with internal exact columns:
     ``grain, [event_id,] country, date, category, articles, score_cents,
-    tone_cents``. The event id is only read when asked for, so the summaries
-    scan eight columns of the event table.
+    tone_cents``, then the ``carried`` columns as they are. The event id is only
+    read when asked for, so the summaries scan eight columns of the event table.
 
     The rules that do not depend on the grain, the measure parsing and the
     three dictionary joins run once per event row; only then is each row fanned
@@ -130,7 +130,7 @@ def category_profile_rows(events: DataFrame, dims: Dimensions,
     periods = sorted({period_column(g) for g in grains})
     ids = ["event_id"] if with_event_id else []
     id_field = [F.col("GLOBALEVENTID").alias("event_id")] if with_event_id else []
-    parsed = parse_measures(events.select(*_USED, *periods), with_period=False)
+    parsed = parse_measures(events.select(*_USED, *periods, *carried), with_period=False)
     valid = (~is_blank("ActionGeo_CountryCode")
              & ~(is_blank("Actor1Type1Code") & is_blank("Actor2Type1Code"))
              & ~is_blank("EventRootCode")
@@ -142,7 +142,7 @@ def category_profile_rows(events: DataFrame, dims: Dimensions,
         chosen_actor().alias("actor_code"),
         F.concat(F.lit("C"), F.col("EventRootCode")).alias("root_code"),
         F.col("_articles").alias("articles"), F.col("_score").alias("score_cents"),
-        F.col("_tone").alias("tone_cents"), *periods)
+        F.col("_tone").alias("tone_cents"), *periods, *carried)
     typed = parsed.select(keep_if(valid, kept))
     c = dims.countries.select(F.col("code").alias("country_code"), F.col("label").alias("country"))
     a = dims.actor_types.select(F.col("code").alias("actor_code"), F.col("label").alias("actor"))
@@ -150,13 +150,13 @@ def category_profile_rows(events: DataFrame, dims: Dimensions,
     decoded = (typed.join(c, "country_code").join(a, "actor_code").join(r, "root_code")
                .select(*ids, "country",
                        F.concat("actor", F.lit(":"), "action").alias("category"),
-                       "articles", "score_cents", "tone_cents", *periods))
+                       "articles", "score_cents", "tone_cents", *periods, *carried))
     dated = F.filter(F.array(*[
         F.struct(F.lit(g).alias("grain"), parse_int(period_column(g)).alias("date"))
         for g in grains]), lambda x: x["date"].isNotNull())
     fanned = decoded.select(F.explode(dated).alias("_g"), *decoded.columns)
     return fanned.select("_g.grain", *ids, "country", "_g.date", "category", "articles",
-                         "score_cents", "tone_cents")
+                         "score_cents", "tone_cents", *carried)
 
 
 def category_profile(events: DataFrame, dims: Dimensions, grain: str = "daily") -> DataFrame:

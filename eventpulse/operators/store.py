@@ -9,6 +9,8 @@ or an upsert touches only the files of the grains and years it names.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,15 +84,16 @@ def audit(served: DataFrame, max_categories: int = 10) -> DataFrame:
 
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
-    """Requests with their outcome-relevant parts: ``grain`` (the lower-cased,
-    untrimmed period if it names a grain) and ``date_key`` (the date as an
-    integer after trimming). An integer that no stored date can equal is 0."""
+    """Requests with their outcome-relevant parts: ``_grain`` (the lower-cased,
+    untrimmed period if it names a grain), ``_is_date`` (whether the date is an
+    integer after trimming) and ``_date`` (its value, NULL if no stored date can
+    be as large)."""
     grain = F.lower(F.col("period"))
-    is_integer = F.coalesce(strip_ws("date").rlike(INTEGER), F.lit(False))
     return requests.select(
         "*",
         F.when(grain.isin(*GRAINS), grain).alias("_grain"),
-        F.when(is_integer, F.coalesce(parse_int("date"), F.lit(0))).alias("_date"))
+        F.coalesce(strip_ws("date").rlike(INTEGER), F.lit(False)).alias("_is_date"),
+        parse_int("date").alias("_date"))
 
 
 def match_requests(requests: DataFrame, served: DataFrame) -> DataFrame:
@@ -140,9 +143,26 @@ def answer_from_store(requests: DataFrame, store_path: str) -> DataFrame:
     return _answer_rows(matched)
 
 
+def find_summary(served: DataFrame, country: str | None, period: str | None, date: str | None) -> DataFrame:
+    """The stored row that a caller names, or no row.
+
+    The period is lower-cased and must name a grain, the date must be an integer
+    once white space around it is gone, and the country matches exactly. All
+    three are compared as values, so the filters reach the scan."""
+    grain = period.lower() if period is not None else None
+    digits = re.fullmatch("[+-]?[0-9]+", date.strip()) if date is not None else None
+    value = int(digits[0]) if digits and len(digits[0]) <= 18 else None
+    if country is None or grain not in GRAINS or value is None or abs(value) >= 2 ** 31:
+        return served.where(F.lit(False)).select(*KEY, "events")
+    named = (F.col("grain") == grain) & (F.col("country") == country) & (F.col("date") == value)
+    if "year" in served.columns:  # a store's partitions
+        named &= F.col("year") == store_year(F.lit(grain), F.lit(value))
+    return served.where(named).select(*KEY, "events")
+
+
 def outcome() -> Column:
     return (F.when(F.col("_grain").isNull(), "bad_period")
-            .when(F.col("_date").isNull(), "bad_date")
+            .when(~F.col("_is_date"), "bad_date")
             .when(~F.col("_found"), "no_row")
             .otherwise("found"))
 
@@ -189,14 +209,16 @@ class SummaryStore:
         return keyed.read_keyed(self.spark, self.path, STORE_SCHEMA).select(*SERVED_SCHEMA.names)
 
     def initialize(self, rows: DataFrame) -> SummaryStore:
-        """Write ``rows`` as the whole store, replacing any earlier store."""
-        (rows.select(*SERVED_SCHEMA.names)
-         .withColumn("year", store_year(F.col("grain"), F.col("date")))
-         .repartition(*self.PARTITIONS)
-         .sortWithinPartitions("country", "date")
-         .write.mode("overwrite").partitionBy(*self.PARTITIONS).parquet(self.path))
+        """Start the store with ``rows``, unless there is one already."""
+        keyed.start_table(self.spark, self.path, rows.withColumn("year", store_year(F.col("grain"), F.col("date"))),
+                          self.PARTITIONS, STORE_SCHEMA, sort_by=("country", "date"))
         return self
 
+    def find(self, country: str | None, period: str | None, date: str | None) -> DataFrame:
+        """The stored row that a caller names (see :func:`find_summary`), read
+        from the files of its grain and year alone."""
+        return find_summary(keyed.read_keyed(self.spark, self.path, STORE_SCHEMA), country, period, date)
+
     def upsert(self, new: DataFrame, staging: str) -> None:
         """Replace or add the keys of ``new`` (rows with ``grain, country,
         date, events`` and optionally ``written_at``)."""

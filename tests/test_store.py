@@ -122,17 +122,60 @@ def test_point_lookup_reads_one_partition(spark, tmp_path):
         ("daily", "A", 20170101, {"x:y": entry(1, -2.0, 1.0), "event_count": {"total": 1.0}}),
         ("monthly", "A", 201701, {"u:v": entry(3, 2.0, 0.0), "event_count": {"total": 3.0}}),
     ])
-    from eventpulse.plans import serving
-    path = str(tmp_path / "store")
-    store.SummaryStore(spark, path).initialize(old)
-    got = serving.lookup_summary(spark, path, "A", "Daily", " 20170101").collect()
-    assert [(r.category, r.mentions, r.stability) for r in got] == [("x:y", 1.0, "danger")]
-    assert serving.lookup_summary(spark, path, "A", "weekly", "20170101").count() == 0
-    assert serving.lookup_summary(spark, path, "A", "monthly", "abc").count() == 0
-    assert serving.lookup_summary(spark, path, "B", "monthly", "201701").count() == 0
-    plan = serving.lookup_summary(spark, path, "A", "monthly", "201701")
-    text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in text and "isnotnull(grain" in text
+    target = store.SummaryStore(spark, str(tmp_path / "store")).initialize(old)
+    assert [tuple(r)[:3] for r in target.find("A", "Daily", " 20170101").collect()] == [("daily", "A", 20170101)]
+    text = target.find("A", "monthly", "201701")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(grain" in text and "(year#" in text
+
+
+def test_lookup_reads_what_a_caller_types(spark):
+    events = {"x:y": entry(1, -2.0, 1.0), "event_count": {"total": 1.0}}
+    df = served(spark, [("daily", "A", 20170101, events), ("yearly", "É ", 2017, events), ("daily", "A", 0, events)])
+
+    def found(*key):
+        return [(*row[:3], dict(row.events)) for row in store.find_summary(df, *key).collect()]
+
+    assert found("A", "DAILY", "\t+20170101\u00a0") == [("daily", "A", 20170101, events)]
+    assert found("É ", "Yearly", "2017") == [("yearly", "É ", 2017, events)]
+    assert found("A", "daily", "-0") == [("daily", "A", 0, events)]
+    for key in [(None, "daily", "20170101"), ("A", None, "20170101"), ("A", "daily", None), ("a", "daily", "20170101"), ("A", " daily", "20170101"),
+                ("A", "weekly", "20170101"), ("A", "daily", "abc"), ("A", "daily", ""), ("A", "daily", "+-5"), ("A", "daily", "²"),
+                ("A", "daily", "9" * 11), ("A", "daily", "9" * 5000), ("É", "yearly", "2017")]:
+        assert found(*key) == []
+
+
+def test_a_date_too_large_for_the_store_finds_no_row(spark):
+    df = served(spark, [("daily", "A", 0, {"x:y": entry(1, 1.0, 1.0)})])
+    requests = spark.createDataFrame([(1, "A", "daily", "99999999999"), (2, "A", "daily", "0")],
+                                     "request_id long, country string, period string, date string").withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    assert {r.request_id: r.status for r in store.answer(requests, df).collect()} == {1: "missing", 2: "found"}
+    assert {r.outcome: r.requests for r in store.miss_report(requests, df).collect()} == {"no_row": 1, "found": 1}
+
+
+@pytest.mark.parametrize("stop", ["staging", "note", "swap", "after"])
+def test_a_stopped_first_write_loses_nothing(spark, tmp_path, monkeypatch, stop):
+    """The first write of a store, stopped before or after any of its steps and then rerun."""
+    rows = served(spark, [("daily", "A", 20170101 + day, {"event_count": {"total": float(day)}}) for day in range(3)]
+                  + [("yearly", "B", 2016, {"event_count": {"total": 9.0}})])
+    target = store.SummaryStore(spark, str(tmp_path / "store"))
+    complete = keyed.complete_swap
+
+    def stopped(*args):
+        if stop == "after":
+            complete(*args)
+        if stop == "swap":  # one partition of two has arrived
+            merged = next((tmp_path / "store_start").iterdir())
+            spark.read.schema(store.STORE_SCHEMA).parquet(str(merged)).where("grain = 'daily'").write.partitionBy("grain", "year").parquet(target.path)
+            (tmp_path / "store" / "_SUCCESS").unlink()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(keyed, {"staging": "_write", "note": "note_swap"}.get(stop, "complete_swap"), stopped)
+        target.initialize(rows)
+    target.initialize(rows)
+    assert sorted(map(str, target.read().collect())) == sorted(map(str, rows.collect()))
+    target.initialize(rows.limit(0))
+    assert target.read().count() == 4
 
 
 def test_lookups_against_the_partitioned_store_match_the_table_answers(spark, small_dir, tmp_path):
