@@ -3,7 +3,7 @@ the lookup service for capacity planning."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.text import cents_to_double, is_blank
@@ -125,3 +125,30 @@ def request_load_forecast(spark: SparkSession, data_dir: str, horizon_hours: int
     """Expected lookup requests per hour for the week after the last request,
     from the seasonal weekday-hour pattern of all past requests."""
     return forecast_hourly_load(read_requests(spark, data_dir), horizon_hours, history_weeks)
+
+
+def plan_capacity(requests: DataFrame, percentile: int = 95, horizon_hours: int = 168) -> DataFrame:
+    """For each hour, a percentile of the requests in the same hour of all
+    earlier weeks, and by how much the hour went beyond it.
+
+    Covers the span of the requests and the ``horizon_hours`` after it; hours
+    without requests count 0, and hours without an earlier week have no plan.
+    Requests are counted per hour first, so the lists that the percentile is
+    taken from hold one number for each past week."""
+    hour = F.floor(F.unix_seconds("received_at") / 3600).cast("long").alias("h")
+    hourly = requests.where("received_at is not null").groupBy(hour).agg(F.count("*").alias("requests"))
+    span = hourly.agg(F.min("h").alias("first"), F.max("h").alias("last"))
+    calendar = span.select("last", F.explode(F.sequence("first", F.col("last") + horizon_hours)).alias("h"))
+    filled = calendar.join(hourly, "h", "left").select("h", F.when(F.col("h") <= F.col("last"), F.coalesce("requests", F.lit(0))).alias("requests"))
+    earlier = Window.partitionBy(F.pmod("h", F.lit(168))).orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = F.size("counts")
+    rank = F.greatest(F.lit(1), F.call_function("div", weeks * percentile + 99, F.lit(100)).cast("int"))
+    planned = filled.select("h", "requests", F.sort_array(F.collect_list("requests").over(earlier)).alias("counts")).where(weeks > 0)
+    return planned.select(F.timestamp_seconds(F.col("h") * 3600).alias("hour_start"), weeks.alias("weeks"), F.get("counts", rank - 1).alias("planned"),
+                          "requests").withColumn("shortfall", F.when(F.col("requests").isNotNull(), F.greatest(F.col("requests") - F.col("planned"), F.lit(0))))
+
+
+def capacity_plan(spark: SparkSession, data_dir: str, percentile: int = 95) -> DataFrame:
+    """Hourly lookup capacity planned from the recurring weekly demand, and where
+    such a plan would have fallen short."""
+    return plan_capacity(read_requests(spark, data_dir), percentile)
