@@ -25,29 +25,37 @@ def _non_empty(c: str):
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def clean_actor_profile(events: DataFrame, dims: Dimensions) -> DataFrame:
-    """``country, day, month, year, actor, articles, goldstein, tone``.
-
-    The empty-measure test is a plain comparison, so it reaches the Parquet scan
-    as a pushed filter; the two lenient decodes are broadcast left joins."""
+def decode_leniently(events: DataFrame, dims: Dimensions) -> DataFrame:
+    """All events with the labels ``country`` and ``actor`` of the place and of
+    actor 1's type, ``''`` where a code is NULL or unknown."""
     c = dims.countries.select(F.col("code").alias("_cc"), F.col("label").alias("_country"))
     a = dims.actor_types.select(F.col("code").alias("_ac"), F.col("label").alias("_actor"))
-    measures = events.filter(_non_empty("NumArticles") & _non_empty("GoldsteinScale")
-                             & _non_empty("AvgTone"))
-    decoded = (measures
-               .join(c, F.col("ActionGeo_CountryCode") == F.col("_cc"), "left")
-               .join(a, F.col("Actor1Type1Code") == F.col("_ac"), "left"))
-    country = F.coalesce(F.col("_country"), F.lit(""))
-    actor = F.coalesce(F.col("_actor"), F.lit(""))
-    return (decoded.filter((country != "") & (actor != ""))
-            .select(country.alias("country"),
-                    truncate_int("SQLDATE").alias("day"),
-                    truncate_int("MonthYear").alias("month"),
-                    truncate_int("Year").alias("year"),
-                    actor.alias("actor"),
-                    truncate_int("NumArticles").alias("articles"),
-                    truncate_int("GoldsteinScale").alias("goldstein"),
-                    truncate_int("AvgTone").alias("tone")))
+    return (events.join(c, F.col("ActionGeo_CountryCode") == F.col("_cc"), "left")
+            .join(a, F.col("Actor1Type1Code") == F.col("_ac"), "left")
+            .select(*events.columns, F.coalesce("_country", F.lit("")).alias("country"), F.coalesce("_actor", F.lit("")).alias("actor")))
+
+
+def non_empty_events(events: DataFrame, dims: Dimensions) -> DataFrame:
+    """Leniently decoded events whose labels, article count, score and tone are
+    neither NULL nor ``''``.
+
+    The test of the measures is a plain comparison, so it reaches the Parquet
+    scan as a pushed filter; the two lenient decodes are broadcast left joins."""
+    measures = events.filter(_non_empty("NumArticles") & _non_empty("GoldsteinScale") & _non_empty("AvgTone"))
+    return decode_leniently(measures, dims).filter((F.col("country") != "") & (F.col("actor") != ""))
+
+
+def clean_actor_profile(events: DataFrame, dims: Dimensions) -> DataFrame:
+    """``country, day, month, year, actor, articles, goldstein, tone``."""
+    return non_empty_events(events, dims).select(
+        "country",
+        truncate_int("SQLDATE").alias("day"),
+        truncate_int("MonthYear").alias("month"),
+        truncate_int("Year").alias("year"),
+        "actor",
+        truncate_int("NumArticles").alias("articles"),
+        truncate_int("GoldsteinScale").alias("goldstein"),
+        truncate_int("AvgTone").alias("tone"))
 
 
 def with_grain_dates(cleaned: DataFrame, grains: Sequence[str]) -> DataFrame:

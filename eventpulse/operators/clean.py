@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.functions.text import (
+    EXACT_WHOLE,
     cents_to_double,
     coalesce_blank,
     is_blank,
     is_empty,
     parse_cents,
+    parse_finite_double,
     parse_int,
     strip_ws,
 )
@@ -114,6 +116,15 @@ def keep_if(condition: Column, row: Column) -> Column:
     return F.inline(F.when(condition, F.array(row)))
 
 
+def decode_codes(rows: DataFrame, dims: Dimensions) -> DataFrame:
+    """Rows whose ``country_code``, ``actor_code`` and ``root_code`` are all known
+    to their dictionaries, with the labels ``country``, ``actor`` and ``action``."""
+    c = dims.countries.select(F.col("code").alias("country_code"), F.col("label").alias("country"))
+    a = dims.actor_types.select(F.col("code").alias("actor_code"), F.col("label").alias("actor"))
+    r = dims.root_actions.select(F.col("code").alias("root_code"), F.col("label").alias("action"))
+    return rows.join(c, "country_code").join(a, "actor_code").join(r, "root_code")
+
+
 def category_profile_rows(events: DataFrame, dims: Dimensions,
                           grains: Sequence[str] = ("daily",),
                           with_event_id: bool = False, carried: Sequence[str] = ()) -> DataFrame:
@@ -130,7 +141,7 @@ def category_profile_rows(events: DataFrame, dims: Dimensions,
     periods = sorted({period_column(g) for g in grains})
     ids = ["event_id"] if with_event_id else []
     id_field = [F.col("GLOBALEVENTID").alias("event_id")] if with_event_id else []
-    parsed = parse_measures(events.select(*_USED, *periods, *carried), with_period=False)
+    parsed = parse_measures(events.select(*dict.fromkeys([*_USED, *periods, *carried])), with_period=False)
     valid = (~is_blank("ActionGeo_CountryCode")
              & ~(is_blank("Actor1Type1Code") & is_blank("Actor2Type1Code"))
              & ~is_blank("EventRootCode")
@@ -144,10 +155,7 @@ def category_profile_rows(events: DataFrame, dims: Dimensions,
         F.col("_articles").alias("articles"), F.col("_score").alias("score_cents"),
         F.col("_tone").alias("tone_cents"), *periods, *carried)
     typed = parsed.select(keep_if(valid, kept))
-    c = dims.countries.select(F.col("code").alias("country_code"), F.col("label").alias("country"))
-    a = dims.actor_types.select(F.col("code").alias("actor_code"), F.col("label").alias("actor"))
-    r = dims.root_actions.select(F.col("code").alias("root_code"), F.col("label").alias("action"))
-    decoded = (typed.join(c, "country_code").join(a, "actor_code").join(r, "root_code")
+    decoded = (decode_codes(typed, dims)
                .select(*ids, "country",
                        F.concat("actor", F.lit(":"), "action").alias("category"),
                        "articles", "score_cents", "tone_cents", *periods, *carried))
@@ -162,10 +170,14 @@ def category_profile_rows(events: DataFrame, dims: Dimensions,
 def category_profile(events: DataFrame, dims: Dimensions, grain: str = "daily") -> DataFrame:
     """Public form: ``event_id, country, date, category, articles, score, tone``
     with score and tone as doubles rounded to two places."""
-    rows = category_profile_rows(events, dims, [grain], with_event_id=True)
+    rows = category_profile_rows(events, dims, [grain], with_event_id=True, carried=["GoldsteinScale", "AvgTone"])
+
+    def value(cents: str, text: str) -> Column:
+        """Beyond the hundredths that a double holds, a value is as close as its text."""
+        return F.when(F.abs(F.col(cents)) < EXACT_WHOLE, cents_to_double(cents)).otherwise(parse_finite_double(text))
+
     return rows.select("event_id", "country", "date", "category", "articles",
-                       cents_to_double("score_cents").alias("score"),
-                       cents_to_double("tone_cents").alias("tone"))
+                       value("score_cents", "GoldsteinScale").alias("score"), value("tone_cents", "AvgTone").alias("tone"))
 
 
 def rejection_reasons(events: DataFrame, dims: Dimensions, grain: str = "daily") -> DataFrame:
@@ -196,6 +208,6 @@ def rejected_rows(reasons: DataFrame) -> DataFrame:
         "GLOBALEVENTID", "period", *[c for c in _USED if c != "GLOBALEVENTID"], "reason")
 
 
-__all__ = ["REJECT_REASONS", "category_profile", "category_profile_rows", "chosen_actor",
+__all__ = ["REJECT_REASONS", "category_profile", "category_profile_rows", "chosen_actor", "decode_codes",
            "first_failed_rule", "keep_if", "parse_measures", "prepare", "rejected_rows",
            "rejection_reasons", "with_periods"]

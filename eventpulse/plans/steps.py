@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,53 +62,40 @@ def filter_parsable_numbers(spark: SparkSession, data_dir: str, grain: str = "da
     return _raw_fields(_prepared(spark, data_dir, grain).filter(F.col("_rule").isNull()))
 
 
-def _typed(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+def _typed(spark: SparkSession, data_dir: str, grain: str, *codes: Column) -> DataFrame:
     return _prepared(spark, data_dir, grain).filter(F.col("_rule").isNull()).select(
-        F.col("ActionGeo_CountryCode").alias("country_code"), F.col("_date").alias("date"),
-        F.col("Actor1Type1Code").alias("actor1"), F.col("Actor2Type1Code").alias("actor2"),
-        F.col("EventRootCode").alias("root"), F.col("_articles").alias("articles"),
-        cents_to_double("_score").alias("score"), cents_to_double("_tone").alias("tone"))
+        F.col("ActionGeo_CountryCode").alias("country_code"), F.col("_date").alias("date"), *codes,
+        F.col("_articles").alias("articles"), cents_to_double("_score").alias("score"), cents_to_double("_tone").alias("tone"))
 
 
 def typed_events(spark: SparkSession, data_dir: str, grain: str = "daily") -> DataFrame:
     """Valid rows typed, without the event id: integer period and articles,
     score and tone rounded to two places, halves away from zero."""
-    return _typed(spark, data_dir, grain)
+    return _typed(spark, data_dir, grain, F.col("Actor1Type1Code").alias("actor1"), F.col("Actor2Type1Code").alias("actor2"),
+                  F.col("EventRootCode").alias("root"))
 
 
 def actor_fallback(spark: SparkSession, data_dir: str, grain: str = "daily") -> DataFrame:
     """Typed rows with the chosen actor type: actor 2's only when actor 1's is
     exactly empty."""
-    typed = _typed(spark, data_dir, grain)
-    chosen = F.when(F.coalesce(F.col("actor1"), F.lit("")) == "",
-                    F.coalesce(F.col("actor2"), F.lit(""))).otherwise(F.col("actor1"))
-    return typed.select("country_code", "date", chosen.alias("actor"), "root", "articles",
-                        "score", "tone")
+    return _typed(spark, data_dir, grain, clean.chosen_actor().alias("actor"), F.col("EventRootCode").alias("root"))
+
+
+def _decoded(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+    rows = _typed(spark, data_dir, grain, clean.chosen_actor().alias("actor_code"), F.col("EventRootCode").alias("root"),
+                  F.concat(F.lit("C"), F.col("EventRootCode")).alias("root_code"))
+    return clean.decode_codes(rows, Dimensions.load(spark, data_dir))
 
 
 def filter_known_codes(spark: SparkSession, data_dir: str, grain: str = "daily") -> DataFrame:
     """Rows whose country, chosen actor type and root action are all known to
     their dictionaries (exact match), codes unchanged."""
-    rows = actor_fallback(spark, data_dir, grain)
-    dims = Dimensions.load(spark, data_dir)
-    return (rows.join(dims.countries.select(F.col("code").alias("country_code")), "country_code",
-                      "left_semi")
-            .join(dims.actor_types.select(F.col("code").alias("actor")), "actor", "left_semi")
-            .withColumn("_root", F.concat(F.lit("C"), F.col("root")))
-            .join(dims.root_actions.select(F.col("code").alias("_root")), "_root", "left_semi")
-            .select("country_code", "date", "actor", "root", "articles", "score", "tone"))
+    return _decoded(spark, data_dir, grain).select("country_code", "date", F.col("actor_code").alias("actor"), "root", "articles", "score", "tone")
 
 
 def decode_strict(spark: SparkSession, data_dir: str, grain: str = "daily") -> DataFrame:
     """Known rows with the three codes replaced by labels."""
-    rows = actor_fallback(spark, data_dir, grain).withColumn(
-        "_root", F.concat(F.lit("C"), F.col("root")))
-    dims = Dimensions.load(spark, data_dir)
-    c = dims.countries.select(F.col("code").alias("country_code"), F.col("label").alias("country"))
-    a = dims.actor_types.select(F.col("code").alias("actor"), F.col("label").alias("actor_label"))
-    r = dims.root_actions.select(F.col("code").alias("_root"), F.col("label").alias("action"))
-    return (rows.join(c, "country_code").join(a, "actor").join(r, "_root")
-            .select("country", "date", "actor_label", "action", "articles", "score", "tone"))
+    return _decoded(spark, data_dir, grain).select("country", "date", F.col("actor").alias("actor_label"), "action", "articles", "score", "tone")
 
 
 def collect_categories(spark: SparkSession, data_dir: str, grain: str = "daily") -> DataFrame:
@@ -154,28 +141,21 @@ def preview_summary(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame
     return packed.select("country", "date", "events").orderBy("country", "date").limit(n)
 
 
+_LENIENT = ("country", "actor", "SQLDATE", "MonthYear", "Year", "NumArticles", "GoldsteinScale", "AvgTone")
+
+
 def decode_with_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with country and actor 1's type decoded leniently: the
     label, or '' when the code is NULL or unknown."""
-    dims = Dimensions.load(spark, data_dir)
-    c = dims.countries.select(F.col("code").alias("_cc"), F.col("label").alias("_country"))
-    a = dims.actor_types.select(F.col("code").alias("_ac"), F.col("label").alias("_actor"))
-    events = read_events(spark, data_dir)
-    return (events.join(c, F.col("ActionGeo_CountryCode") == F.col("_cc"), "left")
-            .join(a, F.col("Actor1Type1Code") == F.col("_ac"), "left")
-            .select(F.col("GLOBALEVENTID").alias("event_id"),
-                    F.coalesce("_country", F.lit("")).alias("country"),
-                    F.coalesce("_actor", F.lit("")).alias("actor"),
-                    "SQLDATE", "MonthYear", "Year", "NumArticles", "GoldsteinScale", "AvgTone"))
+    events = actor.decode_leniently(read_events(spark, data_dir), Dimensions.load(spark, data_dir))
+    return events.select(F.col("GLOBALEVENTID").alias("event_id"), *_LENIENT)
 
 
 def filter_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leniently decoded events whose country, actor and three measures are
     neither NULL nor ''; white space passes, dates are not tested."""
-    rows = decode_with_default(spark, data_dir)
-    return rows.filter((F.col("country") != "") & (F.col("actor") != "")
-                       & (F.col("NumArticles") != "") & (F.col("GoldsteinScale") != "")
-                       & (F.col("AvgTone") != ""))
+    events = actor.non_empty_events(read_events(spark, data_dir), Dimensions.load(spark, data_dir))
+    return events.select(F.col("GLOBALEVENTID").alias("event_id"), *_LENIENT)
 
 
 def scan_code_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,14 @@ def test_exact_rounding_of_means(spark):
     for (s, n), m in zip(pairs, got):
         q = (Decimal(s) / Decimal(n)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
         assert m == float(q) / 100.0 and not math.isnan(m)
+
+
+def test_exported_numbers_have_plain_digits(spark):
+    from eventpulse.plans.export import delimited_line, plain_digits
+    numbers = [1.5, -10.0, 0.13, 0.0, 1e7, -12345678.25, 1.2e15, 123456789012345680.0, 1e-4, -2.5e-7, 1e300]
+    rows = spark.createDataFrame([(value,) for value in numbers], "value double").select("value", plain_digits(F.col("value").cast("string")).alias("text"))
+    for value, text in rows.collect():
+        assert re.fullmatch(r"-?[0-9]+\.[0-9]+", text) and float(text) == value
+    assert {r.text for r in rows.where("abs(value) in (1e7, 1e-4)").collect()} == {"10000000.0", "0.0001"}
+    line = spark.createDataFrame([("1.0E7 a\nb", 3, None)], "label string, n int, none double").select(delimited_line(["label", "n", "none"]))
+    assert line.first()[0] == "1.0E7 a\nb\t3\t"
