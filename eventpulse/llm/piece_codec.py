@@ -32,8 +32,9 @@ from eventpulse.llm.token_counts import vocabulary_path
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Distinct words remembered by a Python worker before it starts afresh.
-REMEMBERED_WORDS = 800_000
+#: Memory for words and their ids in a Python worker before it starts afresh, and
+#: what the two take besides their characters.
+REMEMBERED_BYTES, WORD_BYTES = 128 << 20, 200
 #: Words up to this length are encoded together, this many at a time.
 SHORT_WORD = 24
 WORDS_AT_ONCE = 20_000
@@ -72,6 +73,7 @@ class PieceCodec:
         self.plain |= {i: b"" for i, p in enumerate(model.pieces) if p.type == CONTROL}
         self.plain |= {i: " ⁇ ".encode() for i, p in enumerate(model.pieces) if p.type == UNKNOWN}
         self.known: dict[str, bytes] = {}
+        self.held = 0
         self._number_pairs()
 
     def _number_pairs(self) -> None:
@@ -183,12 +185,14 @@ class PieceCodec:
             if np.fromiter(chain.from_iterable(expected), "<i4").tobytes() != b"".join(line_break + ids for ids in own[some]):
                 raise ValueError(f"ids differ from the library's among {words[some][:3]!r} and the words after them")
         self.known.update(zip(words, own))
+        self.held += sum(map(len, words)) + sum(map(len, own)) + WORD_BYTES * len(words)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text with begin and end, as little-endian 32-bit integers."""
         split = [self.words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.held > REMEMBERED_BYTES:
             self.known.clear()
+            self.held = 0
         self.learn(list(set().union(*split).difference(self.known)))
         known = self.known.__getitem__
         begin, end = (np.array([i], "<i4").tobytes() for i in (self.begin, self.end))
@@ -240,19 +244,29 @@ def decode_ids(table: DataFrame, ids_col: str, vocabulary: str, text_col: str =
     return table.select(*[F.col(f"`{f.name}`") for f in kept]).mapInArrow(run, schema)
 
 
-@F.arrow_udf(T.StringType())
-def ids_sha256(ids: pa.Array) -> pa.Array:
-    """SHA-256 of ids written as little-endian unsigned 32-bit integers."""
-    return pa.array([sha256(row.values.to_numpy().astype("<u4").tobytes()).hexdigest() if row.is_valid else None
-                     for row in ids])
+ROUND_TRIP_FIELDS = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
+                                  T.StructField("decoded_sha256", T.StringType())])
+
+
+def with_round_trips(table: DataFrame, text_col: str, vocabulary: str) -> DataFrame:
+    """Add the number of ids of each whole text, the SHA-256 of the ids as
+    little-endian unsigned 32-bit integers, and that of the text they decode to.
+
+    A slice of texts is encoded, decoded and hashed at once, so neither ids nor
+    decoded texts leave the Python worker. Columns of the same names are replaced."""
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        codec, counts, ids, decoded = _codec(vocabulary), [], [], []
+        for row in codec.encode(texts.to_pylist()):
+            counts.append(len(row) // 4)
+            ids.append(sha256(row).hexdigest())
+            decoded.append(sha256(codec.decode(np.frombuffer(row, "<i4").tolist()).encode()).hexdigest())
+        return [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+
+    return with_columns_from_text(table, text_col, ROUND_TRIP_FIELDS, compute)
 
 
 def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its ids and the digest of the text
     that they decode to, for comparing a corpus with another encoder's output."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    vocabulary = vocabulary_path(VOCABULARY)
-    coded = decode_ids(encode_texts(documents, "text", vocabulary).drop("text"), "token_ids", vocabulary)
-    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                        ids_sha256("token_ids").alias("ids_sha256"),
-                        F.sha2("decoded_text", 256).alias("decoded_sha256"))
+    return with_round_trips(documents, "text", vocabulary_path(VOCABULARY)).select("doc_id", *ROUND_TRIP_FIELDS.names)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from eventpulse.llm.components import connected_components
 from eventpulse.llm.decontamination import contaminated_documents
 from eventpulse.llm.line_dedup import dedup_lines
 from eventpulse.llm.near_duplicates import near_duplicate_components
-from eventpulse.llm.piece_codec import decode_ids, encode_texts
+from eventpulse.llm.piece_codec import decode_ids, encode_texts, with_round_trips
 from eventpulse.llm.revisits import resolve_revisits
 from eventpulse.llm.token_counts import with_token_counts
 from eventpulse.llm.url_filters import judge_urls
@@ -53,6 +54,17 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark):
         assert (row.token_ids, row.decoded_text) == (ids, library.decode(ids))
 
 
+def test_round_trip_digests_are_those_of_the_librarys_ids_and_texts(spark):
+    import sentencepiece
+    path = vocabulary("piece_bpe_32k.model")
+    table = spark.createDataFrame([(i, text, "replaced") for i, text in enumerate(ODD_TEXTS)], "id int, text string, n_tokens string")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    for row in with_round_trips(table, "text", path).collect():
+        ids = library.encode(ODD_TEXTS[row.id] or "", add_bos=True, add_eos=True)
+        assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (
+            len(ids), sha256(np.array(ids, "<u4").tobytes()).hexdigest(), sha256(library.decode(ids).encode()).hexdigest())
+
+
 def test_components_name_the_smallest_id(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 50), (100, 101), (7, 7)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
