@@ -32,3 +32,15 @@ def slot_bitmap(table: DataFrame, slot: str, size: int = BITS) -> np.ndarray:
 def in_bitmap(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Which of the slots are set."""
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+
+def rows_with_keys(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` whose hashed ``key`` may be among those of ``wanted``, by Spark functions alone.
+
+    The keys' bits are broadcast as up to 262,144 words of 64, whatever the
+    number of keys. Keys may share a bit, so what passes still has to be joined."""
+    slot = F.pmod(key, F.lit(1 << 24))
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
+    bits = wanted.groupBy(word.alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    return (rows.withColumn("__word", word).join(F.broadcast(bits), "__word")
+            .where(F.col("__bits").bitwiseAND(bit) != 0).drop("__word", "__bits"))

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventpulse.llm.bitmaps import rows_with_keys
 from eventpulse.session import work_root
 
 #: Growth of the number of others that an id is compared with.
@@ -73,8 +74,9 @@ def link_buckets(members: DataFrame, sketches: DataFrame, distance: Callable[[Co
         return (some.join(others, "bucket").where((F.col("component") != F.col("other_component")) & (far <= most))
                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), far.alias("distance")))
 
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
-    shared = members.join(shared, "bucket").join(sketches, "id").checkpoint()
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1").checkpoint()
+    # Most buckets have one member; these needn't be shuffled again.
+    shared = rows_with_keys(members, "bucket", shared).join(shared, "bucket").join(sketches, "id").checkpoint()
     alone = shared.withColumn("component", F.col("id"))
     components = _link(meet(alone, alone.where("id = first")), alone.where("false").select("id", "component"), evidence, agree)
     met, reach = 0, WIDENING
