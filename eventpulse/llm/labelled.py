@@ -33,17 +33,17 @@ def trained(sample: DataFrame, train: Callable[[pa.Array, np.ndarray], Any]) ->
 
     Training runs in one task, so the driver only ever holds the model, and a
     lost executor means another attempt. Rows are sorted first: the model is the
-    same whatever the order in which they arrive.
+    same whatever the order in which they arrive. Only the sample is moved to
+    that task, not the scan it comes from. ``train`` also gets an empty sample.
     """
-    kind = pa.binary() if sample.dtypes[0][1] == "binary" else pa.string()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = [pa.RecordBatch.from_arrays([b.column(0).cast(kind), b.column(1)], ["value", "label"]) for b in batches]
-        rows = pa.Table.from_batches(arrays, schema=pa.schema([("value", kind), ("label", pa.int32())])).sort_by(
+        arrays = [pa.RecordBatch.from_arrays([b.column(0).cast(pa.large_string()), b.column(1)], ["value", "label"]) for b in batches]
+        rows = pa.Table.from_batches(arrays, schema=pa.schema([("value", pa.large_string()), ("label", pa.int32())])).sort_by(
             [("value", "ascending"), ("label", "ascending")])
         values = rows["value"].combine_chunks()
         values = values.chunk(0) if isinstance(values, pa.ChunkedArray) else values
         model = train(values, rows["label"].to_numpy().astype(np.float32))
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
-    return pickle.loads(sample.coalesce(1).mapInArrow(run, "model binary").first()["model"])
+    made = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(made["model"]) if made else train(pa.array([], pa.large_string()), np.empty(0, np.float32))

@@ -8,7 +8,6 @@ use numpy alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +22,10 @@ from eventpulse.llm.labelled import fold, trained, training_sample
 WIDTH, STRIDE, FILTERS = 8, 2, 16
 CHUNK = 256
 CHUNK_BYTES = CHUNK + WIDTH - STRIDE
-#: Documents of each label that a model is fitted on at most, and chunks of each.
-TRAINING_DOCUMENTS, TRAINING_CHUNKS = 2000, 12
+#: Documents of each label that a model is fitted on at most.
+TRAINING_DOCUMENTS = 2000
+#: Chunks whose responses are held in memory at once.
+AT_ONCE = 1024
 EPOCHS, BATCH, RATE = 12, 64, 0.01
 #: A few documents are gone through more often, up to this number of steps.
 LEAST_STEPS = 300
@@ -56,6 +57,17 @@ def responses(filters: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return total
 
 
+def strongest_responses(filters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest response in each chunk, 0 at least, and its place."""
+    values, places = np.empty((len(rows), FILTERS), np.float32), np.empty((len(rows), FILTERS), np.int64)
+    for at in range(0, len(rows), AT_ONCE):
+        response = responses(filters, rows[at:at + AT_ONCE])
+        best = response.argmax(axis=1)
+        places[at:at + AT_ONCE] = best
+        values[at:at + AT_ONCE] = np.maximum(np.take_along_axis(response, best[:, None], 1)[:, 0], 0)
+    return values, places
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -83,9 +95,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Quality
             rows = np.concatenate([texts[i] for i in chosen])
             sizes = np.array([len(texts[i]) for i in chosen])
             starts = np.cumsum(sizes) - sizes
-            response = responses(model.filters, rows)
-            best = response.argmax(axis=1)
-            strongest = np.maximum(np.take_along_axis(response, best[:, None], 1)[:, 0], 0)
+            strongest, best = strongest_responses(model.filters, rows)
             features = pooled(strongest, starts)
             error = (sigmoid(features @ model.weights + model.bias) - labels[chosen]).astype(np.float32) / len(chosen)
             # Back through the means, the maxima and the strongest places.
@@ -105,32 +115,25 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Quality
     return model
 
 
-def score_texts(model: QualityModel, texts: list[bytes], at_once: int = 1024) -> np.ndarray:
+def score_texts(model: QualityModel, texts: list[bytes]) -> np.ndarray:
     """Probability of label 1 for each whole text."""
     if not texts:
         return np.empty(0)
     parts = [chunks(text) for text in texts]
     sizes = np.array([len(part) for part in parts])
     rows = np.concatenate(parts)
-    strongest = np.concatenate([np.maximum(responses(model.filters, rows[i:i + at_once]).max(axis=1), 0)
-                                for i in range(0, len(rows), at_once)])
+    strongest = np.concatenate([np.maximum(responses(model.filters, rows[i:i + AT_ONCE]).max(axis=1), 0)
+                                for i in range(0, len(rows), AT_ONCE)])
     return sigmoid(pooled(strongest, np.cumsum(sizes) - sizes) @ model.weights + model.bias).astype(np.float64)
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """A model fitted on at most 2,000 documents of each label in
-    ``labels(doc_id, label)``. Long
-    training texts give twelve chunks, evenly spread; scoring reads them all."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [chunks(text.encode()) for text in batch.column(0).to_pylist()]
-            kept = [part[np.linspace(0, len(part) - 1, min(len(part), TRAINING_CHUNKS)).astype(int)].tobytes() for part in parts]
-            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.binary()), batch.column(1)], ["chunks", "label"])
-
+    """A model fitted on at most 2,000 whole documents of each label in
+    ``labels(doc_id, label)``. Without any labels, every text gets the same score."""
     def learn(texts: pa.Array, found: np.ndarray) -> QualityModel:
-        return train([np.frombuffer(text, np.uint8).reshape(-1, CHUNK_BYTES) for text in texts.to_pylist()], found)
+        return train([chunks(text) for text in texts.cast(pa.binary()).to_pylist()], found)
 
-    return trained(training_sample(documents, labels, TRAINING_DOCUMENTS).mapInArrow(cut, "chunks binary, label int"), learn)
+    return trained(training_sample(documents, labels, TRAINING_DOCUMENTS), learn)
 
 
 def with_quality(documents: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

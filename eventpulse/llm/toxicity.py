@@ -18,16 +18,17 @@ from pyspark.sql import types as T
 from eventpulse.llm.batches import with_columns_from_text
 from eventpulse.llm.labelled import fold, trained, training_sample
 from eventpulse.llm.text_quality import sigmoid
-from eventpulse.llm.word_hashes import WHITE_SPACE, Words, mixed, word_hashes
+from eventpulse.llm.word_hashes import PRIME, WHITE_SPACE, Words, mixed, word_hashes
 
 WINDOW, STEP = 32, 24
 HIDDEN, INPUT = 12, 16
 TABLE = 1 << 15
-#: Runs of this many characters are read from the start of a word, so many at most.
-RUN, RUNS = 4, 8
+#: A word is read as all its runs of so many bytes. One with more runs than
+#: ``RUNS`` enters as several inputs, which together hold every run.
+RUN, RUNS = 4, 29
 SEPARATORS = WHITE_SPACE + b".,;:!?\"()[]|"
-#: Documents of each label that a model is fitted on at most, and windows of each.
-TRAINING_DOCUMENTS, TRAINING_WINDOWS = 1200, 48
+#: Documents of each label that a model is fitted on at most.
+TRAINING_DOCUMENTS = 1200
 EPOCHS, BATCH, RATE = 12, 256, 0.01
 #: For so many rounds a third of a toxic text's windows is learned from, then fewer.
 FIRST_EPOCHS = 3
@@ -45,31 +46,45 @@ def new_model(draw: np.random.Generator) -> Model:
     return model | {"bias": np.zeros(1, np.float32)}
 
 
+def in_pieces(words: Words) -> Words:
+    """The words with long ones cut into overlapping pieces, so that texts
+    written without spaces are read to their end."""
+    each = np.maximum(1, -(-(words.end - words.begin - RUN + 1) // RUNS))
+    before = np.concatenate([[0], np.cumsum(each)])
+    place = np.arange(before[-1]) - np.repeat(before[:-1], each)
+    begin = np.repeat(words.begin, each) + place * RUNS
+    end = np.minimum(begin + RUNS + RUN - 1, np.repeat(words.end, each))
+    hashes = np.repeat(words.hashes, each)
+    hashes = np.where(place > 0, mixed(hashes + place.astype(np.uint64) * PRIME), hashes)
+    return Words(hashes, before[words.first], words.data, begin, end)
+
+
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct word its row in the word table and its rows in the run
     table (-1 for none); for each word of the texts its number among the distinct."""
     hashes, at, number = np.unique(words.hashes, return_index=True, return_inverse=True)
     begin, end = words.begin[at], words.end[at]
-    runs = np.full((len(hashes), RUNS), -1, np.int64)
+    runs = np.full((len(hashes), RUNS), -1, np.int32)
     for i in range(RUNS):
-        there = begin + i + RUN <= end if i else np.ones(len(hashes), bool)  # a short word is one run
-        code = np.full(there.sum(), 1 if i == 0 else 2, np.uint64)
+        there = np.flatnonzero(begin + i + RUN <= end) if i else np.arange(len(hashes))  # a short word is one run
+        code = np.full(len(there), 1 if i == 0 else 2, np.uint64)
         for k in range(RUN):
             place = begin[there] + i + k
             byte = np.where(place < end[there], words.data[np.minimum(place, len(words.data) - 1)], 0)
             byte = np.where((byte >= 65) & (byte <= 90), byte + 32, byte)
             code = code * np.uint64(257) + byte.astype(np.uint64)
-        runs[there, i] = (mixed(code) % np.uint64(TABLE)).astype(np.int64)
+        runs[there, i] = mixed(code) % np.uint64(TABLE)
     return (hashes % np.uint64(TABLE)).astype(np.int64), runs, number
 
 
 def inputs(model: Model, own: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """Input vector of each distinct word, and a row of zeros for padding."""
-    there = runs >= 0
-    total = model["words"][own]
+    share = (1 / np.maximum((runs >= 0).sum(axis=1), 1)).astype(np.float32)[:, None]
+    total = np.vstack([model["words"][own], np.zeros((1, INPUT), np.float32)])
     for i in range(RUNS):
-        total = total + model["runs"][runs[:, i]] * (there[:, i] / there.sum(axis=1)).astype(np.float32)[:, None]
-    return np.vstack([total, np.zeros((1, INPUT), np.float32)])
+        there = np.flatnonzero(runs[:, i] >= 0)
+        total[there] += model["runs"][runs[there, i]] * share[there]
+    return total
 
 
 def windows(first: np.ndarray, number: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,21 +162,17 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Model:
     if len(set(labels.tolist())) < 2:  # nothing to tell apart
         share = labels.mean() if len(labels) else 0.0
         return model | {"output": model["output"] * 0, "bias": np.array([np.log((share + 0.01) / (1.01 - share))], np.float32)}
-    words = word_hashes(texts, SEPARATORS)
+    words = in_pieces(word_hashes(texts, SEPARATORS))
     own, runs, number = word_features(words)
     rows, starts = windows(words.first, number, len(own))
-    ends = [*starts[1:], len(rows)]
-    picked = [np.unique(np.linspace(a, b - 1, TRAINING_WINDOWS).astype(int)) for a, b in zip(starts, ends)]
+    windows_of = np.split(np.arange(len(rows)), starts[1:])
     moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in model.items()}
     step = 0
     for epoch in range(EPOCHS):
         vectors = inputs(model, own, runs)
-        every = np.concatenate(picked)
-        scores = np.zeros(len(rows), np.float32)
-        for at in range(0, len(every), 4096):
-            scores[every[at:at + 4096]] = forward(model, vectors, rows[every[at:at + 4096]])
+        scores = np.concatenate([forward(model, vectors, rows[at:at + 4096]) for at in range(0, len(rows), 4096)])
         chosen, wanted = [], []
-        for of, label in zip(picked, labels):
+        for of, label in zip(windows_of, labels):
             worst = of[np.argsort(-scores[of], kind="stable")]
             toxic = max(1, len(of) // (3 if epoch < FIRST_EPOCHS else 12))
             some = worst[:toxic] if label else np.unique([*worst[:4], draw.choice(of)])
@@ -190,7 +201,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Model:
 
 def score_texts(model: Model, texts: pa.Array) -> np.ndarray:
     """Probability that each whole text is toxic, from all of its windows."""
-    words = word_hashes(texts, SEPARATORS)
+    words = in_pieces(word_hashes(texts, SEPARATORS))
     own, runs, number = word_features(words)
     rows, starts = windows(words.first, number, len(own))
     vectors = inputs(model, own, runs)
@@ -212,7 +223,8 @@ def calibrated(texts: pa.Array, labels: np.ndarray) -> Model:
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> Model:
-    """A model fitted on at most 1,200 documents of each label in ``labels(doc_id, label)``."""
+    """A model fitted on at most 1,200 whole documents of each label in
+    ``labels(doc_id, label)``. Without any labels, every text gets the same low score."""
     return trained(training_sample(documents, labels, TRAINING_DOCUMENTS), calibrated)
 
 

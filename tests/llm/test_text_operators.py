@@ -196,3 +196,31 @@ def test_quality_of_unseen_texts():
     model = text_quality.train([text_quality.chunks(text.encode()) for text in whole[:180]], labels[:180].astype(np.float32))
     scores = text_quality.score_texts(model, [text.encode() for text in [*whole[180:], ""]])
     assert ((scores[:-1] >= text_quality.THRESHOLD) == labels[180:]).mean() >= 0.95 and 0 <= scores[-1] <= 1
+
+
+def test_texts_without_spaces_are_scored_to_their_end():
+    model = toxicity.new_model(np.random.default_rng(3))
+    text = "".join(random.Random(11).choices([chr(0x4E00 + i) for i in range(300)], k=900))
+    for place in (5, 400, 899):
+        changed = text[:place] + "\u5e00" + text[place + 1:]
+        rows = [toxicity.in_pieces(toxicity.word_hashes(pa.array([t]))) for t in (text, changed)]
+        runs = [toxicity.word_features(words) for words in rows]
+        vectors = [toxicity.inputs(model | {"words": model["words"] * 0}, own, of)[number] for own, of, number in runs]
+        assert 1 <= (vectors[0] != vectors[1]).any(axis=1).sum() <= 2  # the pieces that hold the place
+
+
+def test_every_run_of_a_word_is_read_once():
+    for length in (1, 3, 4, 32, 33, 61, 62, 500):
+        words = toxicity.in_pieces(toxicity.word_hashes(pa.array(["ab " + "x" * length])))
+        assert words.first.tolist() == [0, len(words.begin)]
+        starts = [i for a, b in zip(words.begin[1:], words.end[1:]) for i in range(a, max(a + 1, b - toxicity.RUN + 1))]
+        assert starts == list(range(3, 3 + max(1, length - toxicity.RUN + 1)))
+
+
+def test_classifiers_without_labels_score_all_texts_alike(spark):
+    documents = spark.createDataFrame([(1, "some text", "x"), (2, None, "y"), (3, "", None)], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    for scored in (toxicity.with_toxicity(documents, toxicity.fit(documents, labels)),
+                   text_quality.with_quality(documents, text_quality.fit(documents, labels))):
+        scores = [row.score for row in scored.collect()]
+        assert len(scores) == 3 and len(set(scores)) == 1 and 0 <= scores[0] <= 1
