@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.text import is_blank, parse_finite_double, strip_ws
+from eventpulse.functions.text import is_blank, parse_finite_double, parse_int, strip_ws
 from eventpulse.sources.schema import EVENT_COLUMNS
 
 DEFAULT_BLANK_COLUMNS = ("ActionGeo_CountryCode", "SQLDATE", "Actor1Type1Code", "EventRootCode",
@@ -182,3 +182,23 @@ def label_collisions(dictionaries: Sequence[tuple[str, DataFrame]]) -> DataFrame
         F.sort_array(F.collect_list("code")).alias("codes"))
     return (grouped.withColumn("n", F.size("codes")).filter(F.col("n") >= 2)
             .select("dictionary", "label", "codes", "n"))
+
+
+def missing_countries(events: DataFrame, countries: DataFrame) -> DataFrame:
+    """Place codes that ``countries(code, label)`` lacks, with the country name
+    that most of their events give: what follows the last comma of the place name.
+
+    ``support`` is the share of that name among events that name a country;
+    ``same_as`` is the code that the dictionary has for the name already."""
+    code = F.col("ActionGeo_CountryCode")
+    unknown = events.where(~is_blank(code)).join(countries.select(F.col("code").alias("_known")), code == F.col("_known"), "left_anti")
+    name = F.nullif(strip_ws(F.substring_index("ActionGeo_FullName", ",", -1)), F.lit(""))
+    named = unknown.groupBy(code.alias("code"), name.alias("name")).agg(
+        F.count("*").alias("n"), F.coalesce(F.sum(parse_int("NumArticles", "long")), F.lit(0)).alias("articles"))
+    has_name = F.col("name").isNotNull()
+    found = named.groupBy("code").agg(
+        F.sum("n").alias("events"), F.sum("articles").alias("articles"),
+        F.min(F.when(has_name, F.struct((-F.col("n")).alias("less"), "name"))).alias("best"), F.sum(F.when(has_name, F.col("n"))).alias("naming"))
+    labels = countries.groupBy(F.col("label").alias("suggested")).agg(F.min("code").alias("same_as"))
+    return (found.select("code", "events", "articles", F.col("best.name").alias("suggested"), (-F.col("best.less") / F.col("naming")).alias("support"))
+            .join(labels, "suggested", "left").select("code", "events", "articles", "suggested", "support", "same_as"))

@@ -160,6 +160,13 @@ def find_summary(served: DataFrame, country: str | None, period: str | None, dat
     return served.where(named).select(*KEY, "events")
 
 
+def missed_keys(requests: DataFrame, served: DataFrame) -> DataFrame:
+    """``grain, country, date, requests``: each key that requests name properly
+    and that the store lacks, with the number of requests for it."""
+    asked = parsed_requests(requests).groupBy(F.col("_grain").alias("grain"), "country", F.col("_date").alias("date")).agg(F.count("*").alias("requests"))
+    return asked.dropna(subset=list(KEY)).join(served.select(*KEY), list(KEY), "left_anti")
+
+
 def outcome() -> Column:
     return (F.when(F.col("_grain").isNull(), "bad_period")
             .when(~F.col("_is_date"), "bad_date")

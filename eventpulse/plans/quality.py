@@ -127,3 +127,9 @@ def event_code_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cameo_code").alias("root_code"), F.col("description").alias("root_desc"))
     return agg.join(desc, "root_code", "left").select(
         "year", "root_code", "root_desc", "events", "articles", "avg_reported", "avg_nominal")
+
+
+def recover_unknown_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries that all summaries lose because the dictionary lacks their code,
+    with the entries that would bring them back."""
+    return quality.missing_countries(read_events(spark, data_dir), read_dimension(spark, data_dir, "geo_countries"))

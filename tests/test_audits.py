@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from eventpulse.operators import decode, quality
-from tests.helpers import events
+from tests.helpers import dims, events
 
 
 def test_short_and_invalid_dates(spark):
@@ -74,3 +74,13 @@ def test_forecast_reproduces_an_exact_weekly_pattern(spark):
         assert r.weekday == t.astimezone(timezone.utc).weekday() + 1
         expected = load(t.astimezone(timezone.utc))
         assert abs(r.expected_requests - expected) < 1e-9, (t, r.expected_requests, expected)
+
+
+def test_unknown_places_get_the_name_that_most_of_their_events_give(spark):
+    rows = [("QQ", "Town, Region, Newland", "3"), ("QQ", "Newland ", " 4"), ("QQ", "Oldland", "x"), ("QQ", "Town, ", "1"), ("QQ", None, None),
+            ("us", "A, Croatia", ""), ("us", "Atoll", "2"), ("ZZ", " ", "5"), ("US", "Nowhere", "9"), (" ", "Nowhere", "9"), (None, "Nowhere", "9")]
+    table = events(spark, [dict(zip(("ActionGeo_CountryCode", "ActionGeo_FullName", "NumArticles"), row)) for row in rows])
+    found = quality.missing_countries(table, dims(spark).countries).collect()
+    assert {tuple(r) for r in found} == {("QQ", 5, 8, "Newland", 2 / 3, None), ("us", 2, 2, "Atoll", 0.5, None), ("ZZ", 1, 5, None, None, None)}
+    named = quality.missing_countries(table.where("ActionGeo_FullName = 'A, Croatia'"), dims(spark).countries).first()
+    assert tuple(named) == ("us", 1, 0, "Croatia", 1.0, "HR")

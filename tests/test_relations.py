@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from eventpulse.plans.relations import pair_relations, source_host, tone_gaps
+from eventpulse.plans.relations import followed_actions, pair_relations, source_host, tone_gaps
 from eventpulse.plans.stats import plan_capacity
 from tests.helpers import events
 
@@ -86,3 +86,25 @@ def test_planned_capacity_knows_earlier_weeks_only(spark, percentile):
     table = spark.createDataFrame([(time,) for time in times] + [(None,)], "received_at timestamp")
     found = plan_capacity(table, percentile).select(F.unix_seconds("hour_start"), "weeks", "planned", "requests", "shortfall").collect()
     assert {r[0] // 3600: tuple(r)[1:] for r in found} == expected
+
+
+def test_followed_actions_equal_those_counted_day_by_day(spark):
+    draw = random.Random(3)
+    rows = [(*draw.sample("ABC", 2), draw.randint(0, 200), draw.choice(["talk", "talk", "aid", "fight"])) for _ in range(60)]
+    rows += [("A", "B", 201, "late"), *rows[:9], *[(b, a, *rest) for a, b, *rest in rows[:9]]]
+    days = defaultdict(set)
+    for a, b, day, action in rows:
+        days[min(a, b), max(a, b), day].add(action)
+    counted = {key: {action for other, actions in days.items() if other[:2] == key[:2] and 1 <= other[2] - key[2] <= 30 for action in actions}
+               for key in days if key[2] + 30 <= 201}
+    expected = {}
+    for action in ("talk", "aid", "fight"):
+        own = [key for key in counted if action in days[key]]
+        for after in ("talk", "aid", "fight", "late"):
+            followed, usual = sum(after in counted[key] for key in own), sum(after in names for names in counted.values()) / len(counted)
+            expected[action, after] = (len(own), followed, followed / len(own), usual, followed / len(own) / usual if usual else None)
+    found = followed_actions(spark.createDataFrame(rows, "one string, other string, day int, action string")).collect()
+    assert len(found) == len(expected)
+    for r in found:
+        assert tuple(r)[2:] == pytest.approx(expected[r.action, r.next_action])
+    assert followed_actions(spark.createDataFrame([], "one string, other string, day int, action string")).isEmpty()

@@ -7,7 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from eventpulse.operators import clean, summary
+from eventpulse.operators import clean, store, summary
 from eventpulse.plans import country, export, ingest, serving
 from eventpulse.sources.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from eventpulse.sources.tables import Dimensions, read_events, read_served
@@ -118,3 +118,26 @@ def test_quarantine_holds_exactly_the_rejected_rows(spark, small_dir, tmp_path):
     per_reason = {r.reason: r["count"] for r in written.groupBy("reason").count().collect()}
     assert per_reason == {k: v for k, v in counts.items() if k != "kept"}
     assert "GLOBALEVENTID" in written.columns and "period" in written.columns
+
+
+def test_missing_summaries_are_filled_once_and_found_after(spark, small_dir, tmp_path):
+    path = str(tmp_path / "store")
+    before = {(r.grain, r.country, r.date): r.events for r in read_served(spark, small_dir).collect()}
+    first = serving.fill_missing_summaries(spark, small_dir, path).collect()
+    made = {(r.grain, r.country, r.date): r.events for r in first if r.events is not None}
+    assert made and len({tuple(r)[:3] for r in first}) == len(first) and not {tuple(r)[:3] for r in first} & set(before)
+    assert all(r.total == (r.events["event_count"]["total"] if r.events else None) for r in first)
+    computed = {(r.grain, r.country, r.date): r.events for r in country.packed_summaries(spark, small_dir).collect()}
+    assert all(computed.get(tuple(r)[:3]) == r.events for r in first)
+    stored = store.SummaryStore(spark, path).read()
+    assert {(r.grain, r.country, r.date): r.events for r in stored.collect()} == before | made
+    again = serving.fill_missing_summaries(spark, small_dir, path).collect()
+    assert {tuple(r)[:4] for r in again} == {tuple(r)[:4] for r in first if r.events is None} and all(r.events is None for r in again)
+
+
+def test_missed_keys_are_read_as_lookups_read_them(spark):
+    asked = [("X", "Daily", "+20160101"), ("X", "daily", " 20160101"), ("X", " daily", "20160101"), ("X", "yearly", "2016"), ("x", "yearly", "2016"),
+             (None, "yearly", "2016"), ("X", None, "2016"), ("X", "yearly", None), ("X", "yearly", "99999999999"), ("X", "yearly", "2016.0")]
+    requests = spark.createDataFrame([(i, None, *row) for i, row in enumerate(asked)], "request_id long, received_at timestamp, country string, period string, date string")
+    stored = spark.createDataFrame([("yearly", "X", 2016)], "grain string, country string, date int")
+    assert {tuple(r) for r in store.missed_keys(requests, stored).collect()} == {("daily", "X", 20160101, 2), ("yearly", "x", 2016, 1)}
