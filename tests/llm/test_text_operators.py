@@ -10,8 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import types as T
 
 from eventpulse.llm import text_quality, toxicity
+from eventpulse.llm.batches import with_columns_from_text
 from eventpulse.llm.components import connected_components
 from eventpulse.llm.decontamination import contaminated_documents
 from eventpulse.llm.line_dedup import dedup_lines
@@ -34,6 +36,16 @@ def random_words(seed: int, count: int) -> list[str]:
     return ["".join(draw.choices("abcdefghij", k=draw.randint(3, 9))) for _ in range(count)]
 
 
+def test_columns_from_text_move_each_text_once(spark):
+    """A second copy of every text would double the memory of a task."""
+    rows = spark.createDataFrame([(1, None), (2, "naïve")], "id int, text string")
+    added = T.StructType([T.StructField("size", T.LongType())])
+    found = with_columns_from_text(rows, "text", added, lambda texts: [pc.binary_length(texts).cast("int64")])
+    assert found.collect() == [(1, None, 0), (2, "naïve", 6)]
+    moved = found._jdf.queryExecution().optimizedPlan().children().head().output().size()
+    assert moved == 2
+
+
 def test_token_counts_equal_the_librarys(spark):
     from tokenizers import Tokenizer
     path = vocabulary("word_bpe_49k.json")
