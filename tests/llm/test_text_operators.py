@@ -10,13 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventpulse.llm import text_quality, toxicity
 from eventpulse.llm.batches import with_columns_from_text
 from eventpulse.llm.components import connected_components
 from eventpulse.llm.decontamination import contaminated_documents
-from eventpulse.llm.line_dedup import dedup_lines
+from eventpulse.llm.line_dedup import anchors, blocks_remain, dedup_lines, edits_between, edits_by_word, partners
 from eventpulse.llm.near_duplicates import near_duplicate_components
 from eventpulse.llm.piece_codec import decode_ids, encode_texts, with_round_trips
 from eventpulse.llm.revisits import resolve_revisits
@@ -132,6 +133,37 @@ def test_edited_lines_are_found(spark):
     assert not any(found[i] for i in range(120)) and sum(found[1000 + i] for i in range(120)) >= 114
 
 
+def test_edits_between_lines_equal_those_of_whole_lines(spark):
+    """Made-up lines with words changed, added or left out, beside unrelated ones."""
+    draw, rows = random.Random(7), [("a" * 30, "a" * 28), ("", ""), ("naïve 字 line", "naive 字 line"), ("same", "same")]
+    for i in range(80):
+        words = random_words(300 + i, 2 + i)
+        copy = random_words(500 + i, 2 + i) if i % 8 == 0 else list(words)
+        for _ in range(draw.randint(0, 4)):
+            place = draw.randrange(len(copy))
+            copy[place:place + draw.randint(0, 1)] = draw.choice([[], ["new"], [copy[place][1:]]]) or copy[:1]
+        rows.append((" ".join(words), " ".join(copy)))
+    a, b = F.col("a"), F.col("b")
+    most = F.floor(F.greatest(F.length(a), F.length(b)) / 10).cast("int")
+    found = spark.createDataFrame(rows, "a string, b string").select(
+        F.levenshtein(a, b).alias("edits"), most.alias("most"), edits_between(a, b, most).alias("found"),
+        edits_by_word(a, b).alias("by_word"), blocks_remain(a, b, most).alias("remain")).collect()
+    for r in found:
+        assert r.found == (r.edits if r.edits <= r.most else -1)
+        assert r.by_word is None or r.by_word >= r.edits
+        assert r.remain or r.edits > r.most
+    assert 10 < sum(r.found >= 0 for r in found) < len(found) - 10
+
+
+def test_lines_with_a_phrase_in_common_are_not_compared(spark):
+    """Made-up lines: ten unrelated ones around one phrase of five words, and a line with an edited copy."""
+    phrase, words = random_words(1, 5), random_words(2, 40)
+    texts = [" ".join(random_words(20 + i, 20) + phrase + random_words(40 + i, 20)) for i in range(10)]
+    texts += [" ".join(words), " ".join([*words[:-1], "changed"])]
+    lines = spark.createDataFrame(list(enumerate(texts)), "id long, line string").select("id", anchors(F.col("line")).alias("anchors"))
+    assert {r.id for r in partners(lines).collect()} == {10, 11}
+
+
 def test_edited_benchmark_items_are_found(spark):
     item, other = random_words(5, 40), random_words(6, 300)
     edited = [word if i % 9 else "changed" for i, word in enumerate(item)]
