@@ -25,7 +25,7 @@ from eventpulse.llm.batches import slices_by_bytes, with_columns_from_text
 from eventpulse.llm.bitmaps import bitmap_slot, in_bitmap, slot_bitmap
 from eventpulse.llm.components import link_buckets
 from eventpulse.llm.word_hashes import distinct_sets, mixed, shingles, word_hashes
-from eventpulse.session import work_root
+from eventpulse.session import shuffles_freed, work_root
 
 #: At similarity 0.85 all 24 bands miss a pair once in a million; at 0.8, once in 15,000.
 BANDS, BAND_SAMPLES = 24, 5
@@ -117,7 +117,8 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
     members = classes.select("id", F.posexplode("bands").alias("band", "key")).select(
         F.xxhash64("band", "key").alias("bucket"), "id")
     sketches = classes.select("id", F.struct("n_shingles", "sketch").alias("sketch"))
-    components = link_buckets(members, sketches, distance, limit, lambda ids: shingle_sets(rows, ids, size), agree)
+    with shuffles_freed(documents.sparkSession):
+        components = link_buckets(members, sketches, distance, limit, lambda ids: shingle_sets(rows, ids, size), agree)
     named = (classes.join(components, "id", "left")
              .select("set_key", F.coalesce("component", "id").alias("component_id")))
     return (sketched.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import tempfile
+import time
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from eventpulse.llm.revisits import resolve_revisits
 from eventpulse.llm.token_counts import with_token_counts
 from eventpulse.llm.url_filters import judge_urls
 from eventpulse.llm.vector_search import largest_products, scaled_vectors
+from eventpulse.session import SHUFFLE_CLEANUP_CONF, shuffles_freed, work_root
 
 ODD_TEXTS = [None, "", " ", "\n", "a", "Hello,  World!\n\n", "▁mark ▁", "naïve 字 😀 é", "<|endoftext|> it's", "x" * 3000, "tab\there\x00"]
 
@@ -155,6 +159,34 @@ def test_edits_between_lines_equal_those_of_whole_lines(spark):
     assert 10 < sum(r.found >= 0 for r in found) < len(found) - 10
 
 
+def test_added_and_left_out_words_are_counted(spark):
+    """Made-up lines, so that most edited copies need no distance of whole lines."""
+    rows = [("one two three four", "one new two three four"), ("one two three four", "one four"), ("one two", "one two and more"), ("one two", "one tow")]
+    found = spark.createDataFrame(rows, "a string, b string").select(edits_by_word(F.col("a"), F.col("b")).alias("edits"))
+    assert [r.edits for r in found.collect()] == [4, 10, 9, 2]
+
+
+def test_shuffle_files_go_when_their_query_has_ended(spark):
+    root = Path(spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir()))
+
+    def left_by_query() -> set[Path]:
+        before = set(root.glob("blockmgr-*/*/shuffle_*.data"))
+        spark.range(1000).groupBy(F.col("id") % 7).count().checkpoint()
+        return set(root.glob("blockmgr-*/*/shuffle_*.data")) - before
+
+    work_root(spark)
+    setting = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    assert left_by_query()
+    with shuffles_freed(spark):
+        left = left_by_query()
+        for _ in range(50):
+            if not any(path.exists() for path in left):
+                break
+            time.sleep(0.1)
+    assert not any(path.exists() for path in left)
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == setting
+
+
 def test_lines_with_a_phrase_in_common_are_not_compared(spark):
     """Made-up lines: ten unrelated ones around one phrase of five words, and a line with an edited copy."""
     phrase, words = random_words(1, 5), random_words(2, 40)
