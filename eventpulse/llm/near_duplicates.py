@@ -6,6 +6,11 @@ each one flips a bit: two bitmaps differ in few bits only if the sets are very
 alike, so the population count of their XOR drops poor candidates for the price
 of eight machine words. What remains is confirmed on the full shingle sets.
 
+In a large group of edited copies most pairs are not alike enough, and bands
+can't tell. Documents that are still undecided after a first step are therefore
+compared only if they share one of their rarest shingles, which all pairs that
+are alike enough do.
+
 Documents with equal sets are one class from the start, so copies are never
 compared with each other.
 """
@@ -23,7 +28,7 @@ from pyspark.sql import types as T
 
 from eventpulse.llm.batches import slices_by_bytes, with_columns_from_text
 from eventpulse.llm.bitmaps import bitmap_slot, in_bitmap, slot_bitmap
-from eventpulse.llm.components import link_buckets
+from eventpulse.llm.components import divided, link_members, link_to_first, shared_buckets
 from eventpulse.llm.word_hashes import distinct_sets, mixed, shingles, word_hashes
 from eventpulse.session import shuffles_freed, work_root
 
@@ -107,8 +112,11 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
     limit = most_differing_bits(percent / 100 - SKETCH_MARGIN)
 
     def distance(a: F.Column, b: F.Column) -> F.Column:
-        few, many = F.least(a["n_shingles"], b["n_shingles"]), F.greatest(a["n_shingles"], b["n_shingles"])
-        return F.when(few * 100 >= many * percent, differing_bits(a["sketch"], b["sketch"]))
+        """Differing bits; NULL if the sets can't have enough in common. What both
+        have comes no earlier in either than the shingle that they were found by."""
+        common = F.least(a["n_shingles"] - a["place"], b["n_shingles"] - b["place"]) + 1
+        enough = common * (100 + percent) >= (a["n_shingles"] + b["n_shingles"]) * percent
+        return F.when(enough, differing_bits(a["sketch"], b["sketch"]))
 
     def agree(a: F.Column, b: F.Column) -> F.Column:
         both = F.size(F.array_intersect(a, b))
@@ -116,9 +124,14 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
 
     members = classes.select("id", F.posexplode("bands").alias("band", "key")).select(
         F.xxhash64("band", "key").alias("bucket"), "id")
-    sketches = classes.select("id", F.struct("n_shingles", "sketch").alias("sketch"))
+    sketches = classes.select("id", F.struct("n_shingles", "sketch", F.lit(1).alias("place")).alias("sketch"))
     with shuffles_freed(documents.sparkSession):
-        components = link_buckets(members, sketches, distance, limit, lambda ids: shingle_sets(rows, ids, size), agree)
+        shared = shared_buckets(members, sketches)
+        components = link_to_first(shared, distance, limit, lambda ids: shingle_sets(rows, ids, size), agree)
+        undecided = divided(shared.where("size > 2"), components).select("id").distinct().checkpoint()
+        sets = shingle_sets(rows, undecided, size).checkpoint()
+        components = link_members(rarest_shingles(sets, sketches, percent), components, distance, limit,
+                                  lambda ids: sets.join(ids, "id", "left_semi"), agree)
     named = (classes.join(components, "id", "left")
              .select("set_key", F.coalesce("component", "id").alias("component_id")))
     return (sketched.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
@@ -127,6 +140,30 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))
 
 
+def rarest_shingles(sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``(bucket, id, size, sketch)``: buckets of ``sets(id, evidence)`` that hold
+    every pair with 100 * intersection >= ``percent`` * union.
+
+    With shingles ordered from rare to common, two such sets have one in common
+    before either has had more than it may have alone. So each set enters the
+    buckets of its first shingles only, and ``place`` in its sketch tells how
+    many it has had. A copy with many edits has rare ones there, not those of the
+    whole group.
+    """
+    whole = sets.select("id", F.size("evidence").alias("n"), F.xxhash64("evidence").alias("own"), "evidence")  # once a set, not once a shingle
+    runs = whole.select("id", "n", "own", F.explode("evidence").alias("bucket"))
+    uses = runs.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1")
+    ordered = (runs.join(uses, "bucket").groupBy("id", "n", "own")
+               .agg(F.sort_array(F.collect_list(F.struct("uses", "bucket"))).alias("common")))
+    alone = F.col("n") - F.size("common")  # these come first and are in no other set
+    room = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1 - alone
+    entered = (ordered.where(room > 0).select("id", "n", alone.alias("alone"), F.posexplode(F.slice("common", 1, room)).alias("at", "run"))
+               .select("id", "n", F.col("run.bucket").alias("bucket"), (F.col("alone") + F.col("at") + 1).alias("place")).checkpoint())
+    sizes = entered.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return (entered.join(sizes, "bucket").join(sketches, "id").where(F.col("n") == F.col("sketch.n_shingles"))
+            .select("bucket", "id", "size", F.col("sketch").withField("place", F.col("place")).alias("sketch")).checkpoint())
+
+
 def shingle_sets(rows: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """``id`` and its full set of shingle hashes, for those ``rows(id, text)``
     that are in ``ids``. A bitmap of the ids keeps other texts from the shuffle."""

@@ -21,7 +21,7 @@ from eventpulse.llm.batches import with_columns_from_text
 from eventpulse.llm.components import connected_components
 from eventpulse.llm.decontamination import contaminated_documents
 from eventpulse.llm.line_dedup import anchors, blocks_remain, dedup_lines, edits_between, edits_by_word, partners
-from eventpulse.llm.near_duplicates import near_duplicate_components
+from eventpulse.llm.near_duplicates import near_duplicate_components, rarest_shingles
 from eventpulse.llm.piece_codec import decode_ids, encode_texts, with_round_trips
 from eventpulse.llm.revisits import resolve_revisits
 from eventpulse.llm.token_counts import with_token_counts
@@ -115,6 +115,17 @@ def test_near_duplicates_equal_those_of_all_pairs(spark):
         i: (len(s), name[i], name[i] == i) for i, s in enumerate(sets)}
 
 
+def test_copies_with_too_many_edits_are_not_compared(spark):
+    """Made-up sets: twenty copies of one set that each lost a fifth of it, and two that are alike."""
+    sets = [(i, [*range(80), *range(1000 * (i + 1), 1000 * (i + 1) + 20)]) for i in range(20)]
+    sets += [(i, [*range(97), *range(1000 * (i + 1), 1000 * (i + 1) + 3)]) for i in (20, 21)]
+    table = spark.createDataFrame(sets, "id long, evidence array<long>")
+    sketches = table.select("id", F.struct(F.lit(100).cast("long").alias("n_shingles"), F.lit(1).alias("place")).alias("sketch"))
+    found = rarest_shingles(table, sketches, 85).collect()
+    assert {r.id for r in found} == {20, 21} and {r.size for r in found} == {2}
+    assert min(r.sketch.place for r in found) == 4
+
+
 def test_first_occurrence_of_a_line_stays(spark):
     long = " ".join(random_words(3, 60))
     rows = [(1, f"Alone.\n{long}", "x"), (2, f"{long.upper()}\nkept here", "y"), (3, None, "z"), (4, "", None), (5, "alone", "w")]
