duplicate_event_audit: shuffle row digests instead of whole rows

Symptom: Counting versions of event ids shuffled every row with all 58 columns, several times the size of the table on disk.
Evidence: 0.06 GB of events (710,500 rows) wrote 340 MB of shuffle, 334 MB of it in the first exchange; 0.01 GB wrote 33 MB.
Fix: Rows are grouped by id and a SHA-256 digest of all columns, with value lengths in it, so NULL, '' and shifted values stay apart. Ids and digests are all that is shuffled; still one scan, no broadcast, and a common id stays spread over tasks.
Effect: at 1 GB of input CPU 366 -> 264 s, shuffle 3.41 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 604 -> 185 MB; at 6 GB of input CPU 1409 -> 920 s, shuffle 20.52 -> 2.39 GB, spill 16.37 -> 0.00 GB, read 3.58 -> 3.58 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 940 -> 403 MB; with hot keys, at 1 GB of input CPU 361 -> 256 s, shuffle 3.43 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 604 -> 185 MB.

@@ -73,17 +73,24 @@ def invalid_dates(events: DataFrame, formats=DEFAULT_DATE_FORMATS) -> DataFrame:
         for j, (c, fmt) in enumerate(formats)])).alias("r")).select("r.*")
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's values, equal for equal rows only: each value's length
+    (-1 for NULL) goes in before the values, so neither NULL and '' nor values
+    split differently over the columns look the same."""
+    lengths = [F.coalesce(F.octet_length(c), F.lit(-1)).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat_ws("|", *lengths, F.concat_ws("", *columns)), 256))
+
+
 def duplicate_events(events: DataFrame) -> DataFrame:
     """Event ids held by several rows: ``copies`` and distinct ``versions``.
 
     Two aggregates, both combined map-side: rows are first counted per
-    distinct version (all 58 columns; exact repeats collapse before the
-    shuffle, and one id's versions spread over tasks by their full hash), then
-    the (id, count) pairs are counted per id. An id holding a large share of
-    the rows never lands whole in one task. Grouping compares NULL equal to
-    NULL and unequal to ''."""
-    cols = list(EVENT_COLUMNS)
-    versions = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    distinct version (all 58 columns, by their digest, so that only ids and
+    digests are shuffled; exact repeats collapse before the shuffle, and one
+    id's versions spread over tasks by their full hash), then the (id, count)
+    pairs are counted per id. An id holding a large share of the rows never
+    lands whole in one task. NULL equals NULL and differs from ''."""
+    versions = events.groupBy("GLOBALEVENTID", row_digest(EVENT_COLUMNS).alias("_version")).agg(F.count(F.lit(1)).alias("_n"))
     per_id = versions.groupBy("GLOBALEVENTID").agg(F.sum("_n").alias("copies"),
                                                    F.count(F.lit(1)).alias("versions"))
     return (per_id.filter(F.col("copies") > 1)

@@ -53,6 +53,19 @@ def test_duplicate_versions_compare_null_and_empty_apart(spark):
     assert got == {"9": (3, 2)}
 
 
+def test_versions_tell_apart_what_reads_alike_when_joined(spark):
+    df = events(spark, [{"GLOBALEVENTID": "1", "Actor1Code": "ab", "Actor1Name": "c"},
+                        {"GLOBALEVENTID": "1", "Actor1Code": "a", "Actor1Name": "bc"},
+                        {"GLOBALEVENTID": "2", "Actor1Code": "x", "Actor1Name": None},
+                        {"GLOBALEVENTID": "2", "Actor1Code": None, "Actor1Name": "x"},
+                        {"GLOBALEVENTID": "3", "Actor1Code": "1|2", "Actor1Name": ""},
+                        {"GLOBALEVENTID": "3", "Actor1Code": "1|2", "Actor1Name": ""},
+                        {"GLOBALEVENTID": None, "SOURCEURL": ""},
+                        {"GLOBALEVENTID": None, "SOURCEURL": None}])
+    got = {r.event_id: (r.copies, r.versions) for r in quality.duplicate_events(df).collect()}
+    assert got == {"1": (2, 2), "2": (2, 2), "3": (2, 1), None: (2, 2)}
+
+
 def test_forecast_reproduces_an_exact_weekly_pattern(spark):
     from datetime import datetime, timedelta, timezone
     from eventpulse.plans.stats import forecast_hourly_load

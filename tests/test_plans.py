@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from eventpulse.plans import actor, country, ingest
+from eventpulse.plans import actor, country, ingest, quality
 
 
 def plan_of(df) -> str:
@@ -40,8 +40,13 @@ def test_prefix_scan_pushes_the_prefix(spark, small_dir):
     assert "StringStartsWith(file_name,2016)" in plan
 
 
+def test_duplicate_audit_shuffles_no_whole_rows(spark, small_dir):
+    keys = re.findall(r"keys=\[([^\]]*)\]", plan_of(quality.duplicate_event_audit(spark, small_dir)))
+    assert keys and not any("SOURCEURL" in k for k in keys)
+
+
 def test_no_job_plans_a_cartesian_product_nested_loop_or_python_stage(spark, small_dir):
-    from eventpulse.plans import quality, serving, stats, steps
+    from eventpulse.plans import serving, stats, steps
     jobs = [country.country_summary_all_grains, country.category_share_by_country,
             country.country_daily_coverage, country.nearest_rank_percentile,
             country.period_total_consistency, actor.actor_summary_all_grains,
