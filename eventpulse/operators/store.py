@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventpulse.functions.text import INTEGER, parse_int, strip_ws
-from eventpulse.operators.summary import stability_class
+from eventpulse.operators.summary import stability_class, store_year
 from eventpulse.sources import keyed
 from eventpulse.sources.schema import GRAINS, SERVED_SCHEMA, SUMMARY_MAP_TYPE
 
@@ -182,13 +182,6 @@ def miss_report(requests: DataFrame, served: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
-def store_year(grain: Column, date: Column) -> Column:
-    """The year a stored key falls in, the store's second partition level."""
-    return (F.when(grain == "daily", (date - date % 10000) / 10000)
-            .when(grain == "monthly", (date - date % 100) / 100)
-            .otherwise(date)).cast("int")
-
-
 def stamp(new: DataFrame, written_at: Column | None = None) -> DataFrame:
     """New serving rows with their write time."""
     return new.select(*KEY, "events",

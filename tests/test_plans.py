@@ -40,6 +40,13 @@ def test_prefix_scan_pushes_the_prefix(spark, small_dir):
     assert "StringStartsWith(file_name,2016)" in plan
 
 
+def test_packed_summaries_repeat_rows_for_their_grains_after_both_shuffles(spark, small_dir):
+    plan = plan_of(country.packed_summaries(spark, small_dir))
+    shuffles = [m.start() for m in re.finditer("Exchange hashpartitioning", plan)]
+    assert len(shuffles) == 2
+    assert plan.index("Generate explode(filter(array(struct(grain") < shuffles[0]  # a plan is read from its end
+
+
 def test_duplicate_audit_shuffles_no_whole_rows(spark, small_dir):
     keys = re.findall(r"keys=\[([^\]]*)\]", plan_of(quality.duplicate_event_audit(spark, small_dir)))
     assert keys and not any("SOURCEURL" in k for k in keys)

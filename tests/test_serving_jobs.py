@@ -64,6 +64,12 @@ def test_upsert_all_grains_replaces_computed_keys(spark, small_dir):
     assert got == {**served_dict(spark, small_dir), **new}
 
 
+def test_packed_categories_stand_in_order_of_rank(spark, small_dir):
+    for events in packed_dict(country.packed_summaries(spark, small_dir)).values():
+        ranked = [(-m["Mentions"], category) for category, m in events.items() if category != "event_count"]
+        assert ranked == sorted(ranked) and [*events][-1] == "event_count"
+
+
 def test_refresh_recomputes_touched_periods_from_the_archive(spark, small_dir):
     prefix = serving.DEFAULT_REFRESH_PREFIX
     got = packed_dict(serving.summary_refresh_touched_periods(spark, small_dir, prefix=prefix))

@@ -140,3 +140,21 @@ def test_actor_rollup_matches_brute_force(spark):
         want.add((country, day, label, sum(kept) if kept else None, mean(gs), mean(ts)))
     assert len(want) > 20
     assert got == want
+
+
+def test_sums_made_before_the_fan_out_equal_sums_made_after_it(spark):
+    """Also for events whose day, month and year disagree or can't be read."""
+    rng = random.Random(5)
+    rows = [{"GLOBALEVENTID": str(i), "ActionGeo_CountryCode": rng.choice(COUNTRY_CODES[:8]), "Actor1Type1Code": rng.choice(ACTOR_CODES),
+             "Actor2Type1Code": "GOV", "EventRootCode": rng.choice(ROOTS[:6]), "NumArticles": rng.choice(ARTICLES[:6]),
+             "GoldsteinScale": rng.choice(SCORES[:9]), "AvgTone": rng.choice(SCORES[:9]), "SQLDATE": rng.choice([*DAYS, "20171231", "-5", "0"]),
+             "MonthYear": rng.choice(["201808", "+201808", "201712", "2018-08", "", None]), "Year": rng.choice(["2018", " 2018", "2017", "0", "x", None])}
+            for i in range(600)]
+    grains = ["daily", "monthly", "yearly"]
+    df = events(spark, rows + rows[:50])
+    keys = ["grain", "country", "date", "category"]
+    after = summary.category_sums(clean.category_profile_rows(df, dims(spark), grains), keys)
+    dealt = summary.fan_out_sums(clean.category_profile_rows(df, dims(spark), grains, fan_out=False), grains)
+    before = summary.category_sums(dealt, [*keys, "year"]).drop("year")
+    want = sorted(map(tuple, after.collect()))
+    assert len({row[2] for row in want}) > 8 and sorted(map(tuple, before.collect())) == want
