@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import re
 
-from eventpulse.plans import actor, country, ingest, quality
+from pyspark.sql import DataFrameWriter
+
+from eventpulse.plans import actor, country, ingest, quality, serving
 
 
 def plan_of(df) -> str:
@@ -47,13 +49,28 @@ def test_packed_summaries_repeat_rows_for_their_grains_after_both_shuffles(spark
     assert plan.index("Generate explode(filter(array(struct(grain") < shuffles[0]  # a plan is read from its end
 
 
+def test_missing_summaries_are_picked_out_by_broadcast_while_few(spark, small_dir, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        plans[path] = plan_of(self._df)
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    serving.fill_missing_summaries(spark, small_dir)
+    plan = next(plan for path, plan in plans.items() if "filled_summaries" in path)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan)
+    fan_out = plan.index("Generate explode(filter(array(struct(grain")
+    assert plan[fan_out:].count("Exchange hashpartitioning") == 2  # both shuffles come before it
+
+
 def test_duplicate_audit_shuffles_no_whole_rows(spark, small_dir):
     keys = re.findall(r"keys=\[([^\]]*)\]", plan_of(quality.duplicate_event_audit(spark, small_dir)))
     assert keys and not any("SOURCEURL" in k for k in keys)
 
 
 def test_no_job_plans_a_cartesian_product_nested_loop_or_python_stage(spark, small_dir):
-    from eventpulse.plans import serving, stats, steps
+    from eventpulse.plans import stats, steps
     jobs = [country.country_summary_all_grains, country.category_share_by_country,
             country.country_daily_coverage, country.nearest_rank_percentile,
             country.period_total_consistency, actor.actor_summary_all_grains,
