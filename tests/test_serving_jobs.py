@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from eventpulse.operators import clean, store, summary
 from eventpulse.plans import country, export, ingest, serving
@@ -65,9 +66,10 @@ def test_upsert_all_grains_replaces_computed_keys(spark, small_dir):
 
 
 def test_packed_categories_stand_in_order_of_rank(spark, small_dir):
-    for events in packed_dict(country.packed_summaries(spark, small_dir)).values():
-        ranked = [(-m["Mentions"], category) for category, m in events.items() if category != "event_count"]
-        assert ranked == sorted(ranked) and [*events][-1] == "event_count"
+    packed = country.packed_summaries(spark, small_dir).select(F.map_entries("events").alias("entries"))
+    for row in packed.collect():
+        ranked = [(-entry.value["Mentions"], entry.key) for entry in row.entries[:-1]]
+        assert ranked == sorted(ranked) and row.entries[-1].key == "event_count"
 
 
 def test_refresh_recomputes_touched_periods_from_the_archive(spark, small_dir):
